@@ -197,3 +197,33 @@ def gap_profile(aligned: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
         F.coalesce(F.lit(n - 1) - F.col("_last"), F.lit(n)).cast("int").alias("trailing"),
         F.coalesce(F.col("_inner"), F.lit(0)).cast("int").alias("longest_inner"),
     )
+
+
+def status_over_rows(
+    long: DataFrame,
+    keys: Sequence[str],
+    model_type: str,
+    period: int,
+    n: int,
+    value_col: str = "filled",
+    raw_col: str = "value",
+) -> Column:
+    """The :func:`status_column` rule evaluated on long rows of a key.
+
+    Uses whole-partition window aggregates over the series key, so the
+    status reaches every row without a join.
+    """
+    model_type = check_model_type(model_type)
+    w = Window.partitionBy(*keys)
+    v = F.col(value_col)
+    status = (
+        F.when(F.lit(n) < F.lit(2 * period), F.lit("too_short"))
+        .when(
+            (F.count(raw_col).over(w) == 0) | (F.max(v.isNull().cast("int")).over(w) == 1),
+            F.lit("has_gaps"),
+        )
+        .when(F.max(_is_non_finite(v).cast("int")).over(w) == 1, F.lit("non_finite"))
+    )
+    if model_type == "multiplicative":
+        status = status.when(F.max((v <= F.lit(0.0)).cast("int")).over(w) == 1, F.lit("non_positive"))
+    return status.otherwise(F.lit("ok"))
