@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,15 +13,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that keep state between runs (stream checkpoints, finished-key
     records, written tables) put it below this folder, which every executor
-    and the driver can reach.
+    and the driver can reach. Only a local-mode session without the setting
+    gets a folder of its own, since there driver and executors share one
+    machine; a cluster session without it is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that all executors share"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="daycast-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
