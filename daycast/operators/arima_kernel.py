@@ -229,20 +229,20 @@ def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 25):
         base = css[rows]
         moved = np.zeros(R, dtype=bool)
         gain = np.zeros(R)
-        step = np.ones(R)
+        step = 1.0
         for _ in range(8):
-            todo = ~moved
-            if not todo.any():
+            todo = np.nonzero(~moved)[0]
+            if len(todo) == 0:
                 break
-            trial = b + step[:, None] * delta
-            t_css = _css(W[rows], trial, p, q, with_c)
-            good = todo & _valid(trial, p, q, with_c) & np.isfinite(t_css) & (t_css < base)
-            b = np.where(good[:, None], trial, b)
-            newcss = np.where(good, t_css, base)
-            gain = np.where(good, (base - newcss) / np.maximum(base, 1e-300), gain)
-            base = newcss
-            moved |= good
-            step = np.where(good, step, step / 2.0)
+            trial = b[todo] + step * delta[todo]
+            t_css = _css(W[rows[todo]], trial, p, q, with_c)
+            good = _valid(trial, p, q, with_c) & np.isfinite(t_css) & (t_css < base[todo])
+            hit = todo[good]
+            gain[hit] = (base[hit] - t_css[good]) / np.maximum(base[hit], 1e-300)
+            b[hit] = trial[good]
+            base[hit] = t_css[good]
+            moved[hit] = True
+            step /= 2.0
         active[rows[moved & (gain < 1e-9)]] = False
         beta[rows] = b
         css[rows] = base

@@ -135,8 +135,8 @@ def classical(long: DataFrame, keys: Sequence[str], period: int, value_col: str
     phase = F.col("t") % F.lit(period)
     det = F.col(value_col) - F.col("trend")
     staged = base.withColumn("_ph", phase).withColumn("_fig", F.avg(det).over(Window.partitionBy(*keys, "_ph")))
-    staged = staged.withColumn("_nph", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_ph")))
-    mean_fig = F.sum(F.col("_fig") / F.col("_nph")).over(Window.partitionBy(*keys)) / F.lit(float(period))
+    # Slots 0..period-1 hold each phase exactly once.
+    mean_fig = F.avg(F.when(F.col("t") < F.lit(period), F.col("_fig"))).over(Window.partitionBy(*keys))
     out = staged.withColumn("season", F.col("_fig") - mean_fig)
     out = out.withColumn("remainder", F.col(value_col) - F.col("trend") - F.col("season"))
-    return out.drop("_ph", "_fig", "_nph")
+    return out.drop("_ph", "_fig")

@@ -245,13 +245,15 @@ def fit(
     max_evals: int = 30000,
     tol: float = 1e-6,
     first_step: float = 0.05,
+    max_step: float = 0.2,
 ):
     """Smoothing parameters in ``[0, 1]³`` minimising SSE, per series.
 
     A bounded, derivative-free search: score the start point and the
     ``0.1..0.9`` grid, then move a 3 x 3 x 3 stencil around the best point,
     halving its step whenever no neighbour is better, until the step is
-    below ``tol`` or ``max_evals`` SSE evaluations are spent. The result is
+    below ``tol`` or ``max_evals`` SSE evaluations are spent. A successful
+    move doubles the step (up to ``max_step``), so long descents stay short. The result is
     never worse than the start point or the grid optimum.
     Returns ``params (S, 3)``, ``sse (S,)`` and evaluations used.
     """
@@ -279,6 +281,8 @@ def fit(
         moved = rows[better]
         center[moved] = cand[r[better], j[better]]
         best[moved] = sse[r[better], j[better]]
+        # Lengthen the stride after a success, shorten it after a failure.
+        step[moved] = np.minimum(step[moved] * 2.0, max_step)
         stay = rows[~better]
         step[stay] = step[stay] / 2.0
         active = step >= tol

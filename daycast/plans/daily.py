@@ -13,6 +13,7 @@ from daycast.operators import fill as fill_ops
 from daycast.operators import series as S
 from daycast.plans.prepare import PERIOD, TRAIN_FIRST_DAY, TRAIN_LAST_DAY, aligned, observations
 from daycast.sources.declarations import CURRENT_LINES_SQL
+from daycast.plans.reference_sql_parts import NEIGHBOURS_CTES, PREPARED_CTES, ALIGNED_CTES, LINEAR_FILL
 
 KEYS = ["key"]
 
@@ -106,3 +107,67 @@ FROM keys k CROSS JOIN days d
 LEFT JOIN sums s ON s.key IS NOT DISTINCT FROM k.key AND s.day = d.day
 """
 )
+
+
+
+# Reference SQL of the daily jobs (DuckDB, views named after the tables).
+HOURLY_SERIES_SQL = (
+    "WITH " + CURRENT_LINES_SQL.join(["cur AS (", ")"]) + """,
+inside AS (
+  SELECT key, date_trunc('hour', acpt_date) AS slot, price FROM cur
+  WHERE acpt_date >= TIMESTAMP '2018-03-01 00:00:00' AND acpt_date < TIMESTAMP '2018-04-01 00:00:00'
+),
+keys AS (SELECT DISTINCT key FROM inside),
+slots AS (SELECT CAST(range AS INTEGER) AS t, TIMESTAMP '2018-03-01 00:00:00' + range * INTERVAL 1 HOUR AS slot FROM range(744)),
+sums AS (SELECT key, slot, sum(price) AS value FROM inside GROUP BY key, slot)
+SELECT k.key, s.slot, s.t, x.value
+FROM keys k CROSS JOIN slots s
+LEFT JOIN sums x ON x.key IS NOT DISTINCT FROM k.key AND x.slot = s.slot
+"""
+)
+
+PACK_SERIES_SQL = "WITH " + ALIGNED_CTES + """
+SELECT key, DATE '2018-01-01' AS first_day, list(value ORDER BY t) AS values, CAST(count(value) AS INTEGER) AS observed
+FROM aligned GROUP BY key
+"""
+
+FILL_LINEAR_SQL = "WITH " + NEIGHBOURS_CTES + """
+SELECT key, day, t, value, CASE WHEN value IS NOT NULL THEN value ELSE """ + LINEAR_FILL + """ END AS filled FROM nb
+"""
+
+FILL_NEAREST_SQL = "WITH " + NEIGHBOURS_CTES + """
+SELECT key, day, t, value,
+  CASE WHEN value IS NOT NULL THEN value WHEN t0 IS NULL THEN v1 WHEN t1 IS NULL THEN v0
+       WHEN t - t0 <= t1 - t THEN v0 ELSE v1 END AS filled
+FROM nb
+"""
+
+FILL_NEXT_SQL = "WITH " + NEIGHBOURS_CTES + """
+SELECT key, day, t, value, coalesce(value, v1) AS filled FROM nb
+"""
+
+FILL_PREVIOUS_SQL = "WITH " + NEIGHBOURS_CTES + """
+SELECT key, day, t, value, coalesce(value, v0) AS filled FROM nb
+"""
+
+FILL_HELD_EDGES_SQL = "WITH " + PREPARED_CTES + """
+SELECT key, day, t, value, filled FROM prepared
+"""
+
+GAP_PROFILE_SQL = "WITH " + ALIGNED_CTES + """,
+obs AS (SELECT key, t, t - lag(t) OVER (PARTITION BY key ORDER BY t) - 1 AS gap FROM aligned WHERE value IS NOT NULL),
+per_key AS (SELECT key, count(*) AS observed, min(t) AS first_t, max(t) AS last_t, max(gap) AS inner_gap FROM obs GROUP BY key)
+SELECT k.key,
+  CAST(coalesce(p.observed, 0) AS INTEGER) AS observed,
+  CAST(181 - coalesce(p.observed, 0) AS INTEGER) AS missing,
+  CAST(coalesce(p.first_t, 181) AS INTEGER) AS leading,
+  CAST(coalesce(180 - p.last_t, 181) AS INTEGER) AS trailing,
+  CAST(coalesce(p.inner_gap, 0) AS INTEGER) AS longest_inner
+FROM keys k LEFT JOIN per_key p ON p.key IS NOT DISTINCT FROM k.key
+"""
+
+SERIES_STATUS_SQL = "WITH " + PREPARED_CTES + """
+SELECT key, 'additive' AS model_type, additive AS status, observed FROM status
+UNION ALL
+SELECT key, 'multiplicative' AS model_type, multiplicative AS status, observed FROM status
+"""

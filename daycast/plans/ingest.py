@@ -9,6 +9,7 @@ from daycast.operators import series as S
 from daycast.sources import declarations as decl
 from daycast.sources.store import read_latest, write_version
 from daycast.sources.tables import read_table
+from daycast.plans.reference_sql_parts import CURRENT_CTE
 
 # The span the declarations cover; rows dated outside it are typing errors.
 SPAN_FIRST_DAY = "2017-01-01"
@@ -182,3 +183,63 @@ def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", "n",
         *[F.col("_q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75", "q99"))],
     )
+
+
+
+# Reference SQL of the ingest and profile jobs (DuckDB, views named after the tables).
+CAST_VALUE_SQL = """
+SELECT decl_no, line_no, revision, CASE
+    WHEN regexp_matches(trim(dclr_usd_prc, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+      THEN CAST(trim(dclr_usd_prc, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE)
+    WHEN trim(dclr_usd_prc, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = 'Infinity' THEN CAST('Infinity' AS DOUBLE)
+    WHEN trim(dclr_usd_prc, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+  END AS price
+FROM declarations
+"""
+
+BIND_OBSERVATIONS_SQL = "WITH " + CURRENT_CTE + " SELECT key, acpt_date AS ts, price AS value FROM cur"
+
+CONSTANT_KEY_SQL = "WITH " + CURRENT_CTE + " SELECT 'all_lines' AS key, acpt_date AS ts, price AS value FROM cur"
+
+TRAINING_WINDOW_SQL = "WITH " + CURRENT_CTE + """
+SELECT key, acpt_date AS ts, price AS value FROM cur
+WHERE acpt_date >= TIMESTAMP '2017-12-31 00:00:00' AND acpt_date < TIMESTAMP '2018-05-24 00:00:00'
+"""
+
+_SPAN_CTES = CURRENT_CTE + """,
+span AS (
+  SELECT *, CAST(acpt_date AS DATE) AS day FROM cur
+  WHERE acpt_date >= TIMESTAMP '2017-01-01 00:00:00' AND acpt_date < TIMESTAMP '2019-01-01 00:00:00'
+)"""
+
+KEY_DAY_REDUCERS_SQL = "WITH " + _SPAN_CTES + """
+SELECT key, day, count(*) AS lines, count(price) AS priced, sum(price) AS sum_value, avg(price) AS avg_value,
+       min(price) AS min_value, max(price) AS max_value
+FROM span GROUP BY key, day
+"""
+
+LATE_ARRIVALS_SQL = "WITH " + _SPAN_CTES + """
+SELECT day, count(*) AS lines,
+  count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(acpt_date) > CAST(172800000000 AS BIGINT)) AS late_lines,
+  count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(acpt_date) > CAST(172800000000 AS BIGINT)) / count(*) AS late_share,
+  CAST(floor(max(epoch_us(loaded_at) - epoch_us(acpt_date)) / 86400000000.0) AS INTEGER) AS max_delay_days
+FROM span GROUP BY day
+"""
+
+CATALOG_COVERAGE_SQL = "WITH " + CURRENT_CTE + """,
+counts AS (SELECT key, count(*) AS lines FROM cur GROUP BY key)
+SELECT key, 'unlisted' AS side, lines FROM counts
+WHERE key IS NOT NULL AND key NOT IN (SELECT series_key FROM series_catalog)
+UNION ALL
+SELECT DISTINCT series_key AS key, 'unseen' AS side, CAST(0 AS BIGINT) AS lines FROM series_catalog
+WHERE series_key NOT IN (SELECT key FROM counts WHERE key IS NOT NULL)
+UNION ALL
+SELECT key, 'no_key' AS side, lines FROM counts WHERE key IS NULL
+"""
+
+SERIES_PROFILE_SQL = "WITH " + _SPAN_CTES + """,
+daily AS (SELECT key, day, sum(price) AS v FROM span GROUP BY key, day)
+SELECT key, min(day) AS first_day, max(day) AS last_day, count(*) AS days, avg(v) AS mean_daily,
+       stddev_samp(v) AS sd_daily, min(v) AS min_daily, max(v) AS max_daily
+FROM daily WHERE v IS NOT NULL AND NOT isnan(v) AND NOT isinf(v) GROUP BY key
+"""

@@ -191,3 +191,20 @@ def forecast_resume(spark: SparkSession, data_dir: str, state_dir: str | None =
     """A resumable per-key forecast run (resumes if ``state_dir`` holds a stopped run)."""
     state_dir = state_dir or new_job_dir(spark, "forecast-resume")
     return resumable_predict(spark, data_dir, state_dir)
+
+
+# Reference SQL of the request check (DuckDB, view ``forecast_runs``).
+RUN_SETTINGS_CHECK_SQL = """
+WITH r AS (
+  SELECT run_id, CASE
+    WHEN model IS NULL OR model NOT IN ('holtwinters', 'arima') THEN 'model'
+    WHEN model = 'holtwinters' AND (model_type IS NULL OR lower(model_type) NOT IN ('additive', 'multiplicative')) THEN 'model_type'
+    WHEN model = 'holtwinters' AND (period IS NULL OR period < 1) THEN 'period'
+    WHEN horizon IS NULL OR horizon < 1 THEN 'horizon'
+    WHEN fill IS NULL OR fill NOT IN ('linear', 'nearest', 'next', 'previous') THEN 'fill'
+    WHEN reducer IS NULL OR reducer NOT IN ('sum', 'avg', 'min', 'max') THEN 'reducer'
+    WHEN window_start IS NULL OR window_end IS NULL OR window_end < window_start THEN 'window'
+  END AS reason FROM forecast_runs
+)
+SELECT run_id, reason IS NULL AS valid, reason FROM r
+"""
