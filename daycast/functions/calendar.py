@@ -99,11 +99,25 @@ class Calendar:
         return (ts >= ntz(self.start)) & (ts < ntz(self.stop))
 
     def slot_of(self, ts: Column) -> Column:
-        """Slot number of a timestamp inside the calendar."""
-        units = F.timestamp_diff(self.unit, ntz(self.start), ts)
-        if self.amount == 1:
-            return units.cast("int")
-        return F.floor(units / F.lit(self.amount)).cast("int")
+        """Slot number of a timestamp inside the calendar.
+
+        Built from the date and the time-of-day fields of the wall-clock
+        value, so no session time zone (and no daylight-saving shift) is
+        involved.
+        """
+        days = F.date_diff(F.to_date(ts), F.lit(self.first_day))
+        step = _UNIT_SECONDS[self.unit] * self.amount
+        if step == 86400 and self.start.time() == dt.time(0):
+            return days.cast("int")
+        offset = self.start.hour * 3600 + self.start.minute * 60 + self.start.second
+        seconds = (
+            days.cast("long") * F.lit(86400)
+            + F.hour(ts) * F.lit(3600)
+            + F.minute(ts) * F.lit(60)
+            + F.second(ts)
+            - F.lit(offset)
+        )
+        return F.floor(seconds / F.lit(step)).cast("int")
 
     def slot_time(self, t: Column) -> Column:
         """Start of slot ``t`` as a wall-clock timestamp."""

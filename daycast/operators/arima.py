@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from daycast.operators import arima_kernel as AK
-from daycast.operators.holt_winters import _check_horizon, spread
+from daycast.operators.holt_winters import _check_horizon, _model_input
 
 _ARR = T.ArrayType(T.DoubleType())
 
@@ -86,7 +86,7 @@ def auto_models(packed: DataFrame, keys: Sequence[str], horizon: int = 31, parti
             T.StructField("forecast", _ARR),
         ]
     )
-    source = spread(packed.select(*keys, "values", "status"), keys, partitions)
+    source = _model_input(packed, keys, partitions)
     return source.mapInPandas(_auto_fn(list(keys), horizon), schema)
 
 
@@ -157,7 +157,7 @@ def fixed_models(
             T.StructField("forecast", _ARR),
         ]
     )
-    source = spread(packed.select(*keys, "values", "status"), keys, partitions)
+    source = _model_input(packed, keys, partitions)
     return source.mapInPandas(_fixed_fn(list(keys), order, intercept, list(ar), list(ma), horizon), schema)
 
 
@@ -189,7 +189,7 @@ def differencing(packed: DataFrame, keys: Sequence[str], partitions: int | None
         + [T.StructField("d", T.IntegerType())]
         + [T.StructField(f"kpss{k}", T.DoubleType()) for k in range(3)]
     )
-    source = spread(packed.select(*keys, "values", "status"), keys, partitions)
+    source = _model_input(packed, keys, partitions)
     return source.mapInPandas(_kpss_fn(list(keys)), schema)
 
 

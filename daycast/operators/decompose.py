@@ -140,3 +140,65 @@ def classical(long: DataFrame, keys: Sequence[str], period: int, value_col: str
     out = staged.withColumn("season", F.col("_fig") - mean_fig)
     out = out.withColumn("remainder", F.col(value_col) - F.col("trend") - F.col("season"))
     return out.drop("_ph", "_fig")
+
+
+def initial_state(long: DataFrame, keys: Sequence[str], period: int, n: int, value_col: str = "filled") -> DataFrame:
+    """Holt-Winters starting state per key from its first two seasons, in one pass.
+
+    Returns ``(keys..., status_additive, status_multiplicative, level, trend,
+    season_additive, season_multiplicative)``: the series status over the
+    whole series (window aggregates), then over the first ``2p`` slots the
+    centred average ``m``, the least-squares line through it and the mean
+    detrended value per phase, all as one grouped aggregate per key. Seasons
+    are arrays in phase order.
+    """
+    from daycast.operators.series import status_over_rows
+
+    tagged = long.select(
+        *keys, "t", F.col(value_col).alias("_y"),
+        status_over_rows(long, keys, "additive", period, n, value_col).alias("_sa"),
+        status_over_rows(long, keys, "multiplicative", period, n, value_col).alias("_sm"),
+    )
+    first = centered_average(tagged.where(F.col("t") < F.lit(2 * period)), keys, period, "_y", "_m")
+    r = len(season_kernel(period)) // 2
+    first = first.where(F.col("_m").isNotNull())
+    phase = F.col("t") % F.lit(period)
+    add = F.col("_y") - F.col("_m")
+    mult = detrended(F.col("_y"), F.col("_m"), "multiplicative")
+    x = (F.col("t") - F.lit(r - 1)).cast("double")
+    aggs = [
+        F.first("_sa").alias("status_additive"),
+        F.first("_sm").alias("status_multiplicative"),
+        F.regr_intercept(F.col("_m"), x).alias("level"),
+        F.regr_slope(F.col("_m"), x).alias("trend"),
+    ]
+    aggs += [F.avg(F.when(phase == j, add)).alias(f"_fa{j}") for j in range(period)]
+    aggs += [F.avg(F.when(phase == j, mult)).alias(f"_fm{j}") for j in range(period)]
+    per_key = first.groupBy(*keys).agg(*aggs)
+
+    def total(prefix):
+        expr = F.col(f"{prefix}0")
+        for j in range(1, period):
+            expr = expr + F.col(f"{prefix}{j}")
+        return expr
+
+    mean_a = total("_fa") / F.lit(float(period))
+    mean_m = total("_fm") / F.lit(float(period))
+    return per_key.select(
+        *keys, "status_additive", "status_multiplicative", "level", "trend",
+        F.array(*[F.col(f"_fa{j}") - mean_a for j in range(period)]).alias("season_additive"),
+        F.array(*[F.col(f"_fm{j}") / mean_m for j in range(period)]).alias("season_multiplicative"),
+    )
+
+
+def initial_state_by_type(state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and model type whose status is ``ok``:
+    ``(keys..., model_type, level, trend, season)``."""
+    both = F.array(
+        F.struct(F.lit("additive").alias("model_type"), F.col("status_additive").alias("status"), F.col("season_additive").alias("season")),
+        F.struct(F.lit("multiplicative").alias("model_type"), F.col("status_multiplicative").alias("status"), F.col("season_multiplicative").alias("season")),
+    )
+    rows = state.select(*keys, "level", "trend", F.explode(both).alias("_s"))
+    return rows.where(F.col("_s.status") == "ok").select(
+        *keys, F.col("_s.model_type").alias("model_type"), "level", "trend", F.col("_s.season").alias("season")
+    )

@@ -61,8 +61,13 @@ def spread(packed: DataFrame, keys: Sequence[str], partitions: int | None) -> Da
     return packed.repartition(partitions, *keys) if keys else packed.repartition(partitions)
 
 
-def _as_list(a: np.ndarray):
-    return [None if not np.isfinite(v) and np.isnan(v) else float(v) for v in a]
+def _model_input(packed: DataFrame, keys: Sequence[str], partitions) -> DataFrame:
+    """Packed series for a kernel: spread by key unless ``partitions`` is
+    ``False`` (the input already is, as :func:`prepared_packed` leaves it)."""
+    cols = packed.select(*keys, "values", "status")
+    if partitions is False:
+        return cols
+    return spread(cols, keys, partitions)
 
 
 def model_schema(packed: DataFrame, keys: Sequence[str], components: bool) -> T.StructType:
@@ -84,6 +89,7 @@ def model_schema(packed: DataFrame, keys: Sequence[str], components: bool) -> T.
             T.StructField("c_level", _ARR),
             T.StructField("c_trend", _ARR),
             T.StructField("c_season", _ARR),
+            T.StructField("c_value", _ARR),
         ]
     return T.StructType(fields)
 
@@ -97,7 +103,7 @@ def _model_fn(keys, period, multiplicative, params, horizon, components):
             cols = {c: np.full(m, np.nan) for c in ("alpha", "beta", "gamma", "sse", "level", "trend")}
             arrays = {c: [None] * m for c in ("season", "forecast")}
             if components:
-                arrays.update({c: [None] * m for c in ("c_fitted", "c_level", "c_trend", "c_season")})
+                arrays.update({c: [None] * m for c in ("c_fitted", "c_level", "c_trend", "c_season", "c_value")})
             ok = np.nonzero((pdf["status"] == "ok").to_numpy())[0]
             lengths = {}
             for i in ok:
@@ -125,6 +131,7 @@ def _model_fn(keys, period, multiplicative, params, horizon, components):
                         arrays["c_level"][i] = r["level"][j].tolist()
                         arrays["c_trend"][i] = r["trend"][j].tolist()
                         arrays["c_season"][i] = r["season"][j].tolist()
+                        arrays["c_value"][i] = Y[j].tolist()
             for c, v in cols.items():
                 out[c] = v
             for c, v in arrays.items():
@@ -146,7 +153,7 @@ def fit_models(
     params="fit",
     horizon: int = 1,
     components: bool = False,
-    partitions: int | None = None,
+    partitions: int | bool | None = None,
 ) -> DataFrame:
     """The model table: one row per key of ``packed``.
 
@@ -155,13 +162,15 @@ def fit_models(
     given), ``sse``, the final ``level`` and ``trend``, the last ``period``
     seasons in time order and the ``horizon`` forecasts; the others keep
     their status and null model fields. With ``components`` the per-step
-    fitted, level, trend and season arrays are added.
+    fitted, level, trend and season arrays are added. ``partitions``: how
+    many tasks to spread keys over (default: by the session), or ``False``
+    when ``packed`` is already spread by key.
     """
     model_type = check_model_type(model_type)
     period = _check_period(period)
     horizon = _check_horizon(horizon)
     params = check_params(params)
-    source = spread(packed.select(*keys, "values", "status"), keys, partitions)
+    source = _model_input(packed, keys, partitions)
     fn = _model_fn(list(keys), period, model_type == "multiplicative", params, horizon, components)
     return source.mapInPandas(fn, model_schema(packed, keys, components))
 
@@ -179,7 +188,7 @@ def forecasts(models: DataFrame, keys: Sequence[str], future_day=None, extra: Se
 
 
 def components(models: DataFrame, keys: Sequence[str], period: int, extra: Sequence[str] = ()) -> DataFrame:
-    """Per-step rows ``(keys..., *extra, t, fitted, level, trend, season)``.
+    """Per-step rows ``(keys..., *extra, t, fitted, level, trend, season, value)``.
 
     Before the first full season only the initial season is defined; level,
     trend and fitted are null there.
@@ -189,6 +198,7 @@ def components(models: DataFrame, keys: Sequence[str], period: int, extra: Seque
         F.col("c_level").alias("level"),
         F.col("c_trend").alias("trend"),
         F.col("c_season").alias("season"),
+        F.col("c_value").alias("value"),
     )
     rows = models.where(F.col("status") == "ok").select(*keys, *extra, F.posexplode(zipped).alias("t", "_c"))
     early = F.col("t") < F.lit(period)
@@ -200,4 +210,5 @@ def components(models: DataFrame, keys: Sequence[str], period: int, extra: Seque
         F.when(~early, F.col("_c.level")).alias("level"),
         F.when(~early, F.col("_c.trend")).alias("trend"),
         F.col("_c.season").alias("season"),
+        F.col("_c.value").alias("value"),
     )

@@ -83,14 +83,18 @@ def reduce_slots(
     )
 
 
-def densify(slot_values: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
+def densify(slot_values: DataFrame, calendar: Calendar, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Every slot of the calendar for every key present; empty slots are null.
 
     The key's occupied slots are gathered into a map (at most ``n`` entries)
     and the full calendar is generated from it, so no join or cross product
-    is needed.
+    is needed. With ``partitions`` the slot rows are hash-partitioned by key
+    into that many tasks first; later windows, packing and model fitting on
+    the same key reuse this partitioning.
     """
     n = calendar.n
+    if partitions:
+        slot_values = slot_values.repartition(partitions, *keys) if keys else slot_values.repartition(partitions)
     by_key = slot_values.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("t", "value"))).alias("_m")
     )
@@ -105,9 +109,10 @@ def align(
     reducer: str = "sum",
     ts_col: str = "ts",
     value_col: str = "value",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Long form on the calendar: ``(keys..., t, value)``."""
-    return densify(reduce_slots(obs, calendar, keys, reducer, ts_col, value_col), calendar, keys)
+    return densify(reduce_slots(obs, calendar, keys, reducer, ts_col, value_col), calendar, keys, partitions)
 
 
 def with_day(long: DataFrame, calendar: Calendar, name: str = "day") -> DataFrame:
@@ -167,14 +172,11 @@ def check_model_type(model_type: str) -> str:
 
 def series_status(packed: DataFrame, keys: Sequence[str], period: int, model_types: Sequence[str] = MODEL_TYPES) -> DataFrame:
     """One row per key and model type with ``status`` and ``observed``."""
-    parts = [
-        packed.select(*keys, F.lit(m).alias("model_type"), status_column(m, period).alias("status"), "observed")
-        for m in model_types
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_type = F.array(
+        *[F.struct(F.lit(m).alias("model_type"), status_column(m, period).alias("status")) for m in model_types]
+    )
+    rows = packed.select(*keys, "observed", F.explode(per_type).alias("_s"))
+    return rows.select(*keys, "_s.model_type", "_s.status", "observed")
 
 
 def gap_profile(aligned: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

@@ -42,15 +42,15 @@ def centered_moving_average(spark: SparkSession, data_dir: str, periods=(7, 12))
     """Centred one-season average for each period, where the window is complete."""
     cal, long = _prepared(spark, data_dir)
     base = _observed(long)
-    parts = []
     for p in periods:
-        r = len(D.season_kernel(p)) // 2
-        part = D.centered_average(base, KEYS, p).where((F.col("t") >= r) & (F.col("t") <= F.lit(cal.n - 1 - r)))
-        parts.append(part.select("key", F.lit(p).alias("p"), "t", cal.slot_day(F.col("t")).alias("day"), "cma"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        base = D.centered_average(base, KEYS, p, out_col=f"_cma{p}")
+    per_period = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"_cma{p}").alias("cma")) for p in periods])
+    rows = base.select("key", "t", F.explode(per_period).alias("_c"))
+    half = F.floor(F.col("_c.p") / 2)
+    inside = (F.col("t") >= half) & (F.col("t") <= F.lit(cal.n - 1) - half)
+    return rows.where(inside).select(
+        "key", F.col("_c.p").cast("int").alias("p"), "t", cal.slot_day(F.col("t")).alias("day"), F.col("_c.cma").alias("cma")
+    )
 
 
 def detrend(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
@@ -66,53 +66,27 @@ def detrend(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFra
     )
 
 
-def _with_types(long, n):
-    """Rows of keys ok for each model type, tagged with ``model_type``."""
-    add = _ok(long, "additive", n).withColumn("model_type", F.lit("additive"))
-    mult = _ok(long, "multiplicative", n).withColumn("model_type", F.lit("multiplicative"))
-    return add.unionByName(mult)
+def _initial(spark, data_dir, period):
+    cal, long = _prepared(spark, data_dir)
+    return D.initial_state_by_type(D.initial_state(long, KEYS, period, cal.n), KEYS)
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
     """Initial normalised seasonal index per key, model type and phase."""
-    cal, long = _prepared(spark, data_dir)
-    figs = D.initial_figures(long, KEYS, period)
-    idx = D.seasonal_indices(figs, KEYS)
-    status = S.series_status(S.pack(long, KEYS), KEYS, period).where(F.col("status") == "ok")
-    return _semi(idx, status.select(*KEYS, "model_type"), [*KEYS, "model_type"]).select(
-        "key", "model_type", "phase", "season"
-    )
-
-
-def _semi(left: DataFrame, right: DataFrame, cols) -> DataFrame:
-    """Null-safe left-semi join on ``cols``."""
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return left.join(right, cond, "left_semi")
+    rows = _initial(spark, data_dir, period)
+    return rows.select("key", "model_type", F.posexplode("season").alias("phase", "season"))
 
 
 def trend_regression(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
     """Initial level and trend per key (keys ok for the additive model)."""
     cal, long = _prepared(spark, data_dir)
-    return D.trend_line(_ok(long, "additive", cal.n), KEYS, period).select("key", "level", "trend")
+    state = D.initial_state(long, KEYS, period, cal.n)
+    return state.where(F.col("status_additive") == "ok").select("key", "level", "trend")
 
 
 def hw_initial_state(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
     """Starting level, trend and seasons per key and model type."""
-    cal, long = _prepared(spark, data_dir)
-    figs = D.initial_figures(long, KEYS, period)
-    idx = D.seasonal_indices(figs, KEYS)
-    seasons = idx.groupBy(*KEYS, "model_type").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("phase", "season"))), lambda x: x["season"]).alias("season")
-    )
-    line = D.trend_line(long, KEYS, period)
-    status = S.series_status(S.pack(long, KEYS), KEYS, period).where(F.col("status") == "ok")
-    joined = seasons.join(line, seasons["key"].eqNullSafe(line["key"]), "inner").select(
-        seasons["key"], "model_type", "level", "trend", "season"
-    )
-    return _semi(joined, status.select(*KEYS, "model_type"), [*KEYS, "model_type"])
+    return _initial(spark, data_dir, period)
 
 
 def classical_decomposition(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:

@@ -46,7 +46,7 @@ def models(
     keys = list(key_cols) if key_label is None else ["key"]
     obs = observations(spark, data_dir, key_cols, key_label)
     packed = prepared_packed(obs, cal, keys, model_type, period)
-    return HW.fit_models(packed, keys, model_type, period, params, horizon, components)
+    return HW.fit_models(packed, keys, model_type, period, params, horizon, components, partitions=False)
 
 
 def predict_output(model_table: DataFrame, keys: Sequence[str], cal: Calendar) -> DataFrame:
@@ -74,18 +74,21 @@ def hw_fitted(spark: SparkSession, data_dir: str, params=FIXED) -> DataFrame:
     cal = standard_calendar()
     table = models(spark, data_dir, "multiplicative", params, calendar=cal, components=True)
     comp = HW.components(table, KEYS, PERIOD).where(F.col("t") >= F.lit(PERIOD))
-    obs = observations(spark, data_dir)
-    packed = prepared_packed(obs, cal, KEYS, "multiplicative", PERIOD)
-    vals = S.unpack(packed.where(F.col("status") == "ok"), KEYS, "values", "value")
-    joined = comp.join(vals, (comp["key"].eqNullSafe(vals["key"])) & (comp["t"] == vals["t"]), "inner")
-    return joined.select(comp["key"], comp["t"], cal.slot_day(comp["t"]).alias("day"), vals["value"], comp["fitted"])
+    return comp.select("key", "t", cal.slot_day(F.col("t")).alias("day"), "value", "fitted")
 
 
 def hw_sse(spark: SparkSession, data_dir: str, params=FIXED) -> DataFrame:
-    """Sum of squared one-step errors per key and model type at given parameters."""
+    """Sum of squared one-step errors per key and model type at given parameters.
+
+    Both model types start from one prepared series, so the preparation
+    stages are shared.
+    """
+    cal = standard_calendar()
+    packed = prepared_packed(observations(spark, data_dir), cal, KEYS, "additive", PERIOD)
     parts = []
     for m in ("additive", "multiplicative"):
-        table = models(spark, data_dir, m, params, horizon=1)
+        typed = packed.withColumn("status", S.status_column(m, PERIOD))
+        table = HW.fit_models(typed, KEYS, m, PERIOD, params, 1, partitions=False)
         parts.append(table.where(F.col("status") == "ok").select("key", F.lit(m).alias("model_type"), "sse"))
     return parts[0].unionByName(parts[1])
 
@@ -149,12 +152,20 @@ def single_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_coherence(spark: SparkSession, data_dir: str, params=FIXED) -> DataFrame:
-    """Forecast of the total next to the sum of the per-key forecasts, per step."""
+    """Forecast of the total next to the sum of the per-key forecasts, per step.
+
+    Both series come from the same current lines: the total relabels every
+    line with one key.
+    """
     cal = standard_calendar()
+    obs = observations(spark, data_dir)
+    whole = S.constant_key(obs, ALL_LINES)
+    total_packed = prepared_packed(whole, cal, KEYS, "additive", PERIOD)
+    key_packed = prepared_packed(obs, cal, KEYS, "additive", PERIOD)
     total = HW.forecasts(
-        models(spark, data_dir, "additive", params, calendar=cal, key_label=ALL_LINES), KEYS
+        HW.fit_models(total_packed, KEYS, "additive", PERIOD, params, HORIZON, partitions=False), KEYS
     ).select("step", F.col("forecast").alias("total"))
-    per_key = HW.forecasts(models(spark, data_dir, "additive", params, calendar=cal), KEYS)
+    per_key = HW.forecasts(HW.fit_models(key_packed, KEYS, "additive", PERIOD, params, HORIZON, partitions=False), KEYS)
     summed = per_key.groupBy("step").agg(F.sum("forecast").alias("sum_of_keys"))
     out = total.join(summed, "step", "full_outer")
     return out.select(

@@ -133,15 +133,26 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_hours: int = 48) -> D
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declaration keys missing from the catalog, and catalog keys never declared."""
+    """Declaration keys missing from the catalog, and catalog keys never declared.
+
+    One full outer join of the per-key line counts with the catalog keys; a
+    null key never matches and is reported as ``no_key``.
+    """
     cur = decl.current_lines(read_table(spark, data_dir, "declarations"), ["key"])
     counts = cur.groupBy("key").agg(F.count(F.lit(1)).alias("lines"))
-    catalog = read_table(spark, data_dir, "series_catalog").select(F.col("series_key").alias("key")).distinct()
-    seen = counts.where(F.col("key").isNotNull())
-    unlisted = seen.join(catalog, "key", "left_anti").select("key", F.lit("unlisted").alias("side"), "lines")
-    unseen = catalog.join(seen, "key", "left_anti").select("key", F.lit("unseen").alias("side"), F.lit(0).cast("long").alias("lines"))
-    no_key = counts.where(F.col("key").isNull()).select("key", F.lit("no_key").alias("side"), "lines")
-    return unlisted.unionByName(unseen).unionByName(no_key)
+    catalog = (
+        read_table(spark, data_dir, "series_catalog")
+        .select(F.col("series_key").alias("key"), F.lit(True).alias("_listed"))
+        .dropDuplicates(["key"])
+    )
+    both = counts.join(catalog, "key", "full_outer")
+    side = (
+        F.when(F.col("key").isNull(), F.lit("no_key"))
+        .when(F.col("_listed").isNull(), F.lit("unlisted"))
+        .when(F.col("lines").isNull(), F.lit("unseen"))
+    )
+    out = both.select("key", side.alias("side"), F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))
+    return out.where(F.col("side").isNotNull())
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,12 +43,12 @@ def forecast_landed(spark: SparkSession, data_dir: str, model: str = "holtwinter
     rows = csv_scan(spark, data_dir).select("key", F.col("acpt_date").alias("ts"), F.col("price").alias("value"))
     if model == "holtwinters":
         packed = prepared_packed(rows, cal, KEYS, "multiplicative", PERIOD)
-        table = HW.fit_models(packed, KEYS, "multiplicative", PERIOD, "fit", HORIZON)
+        table = HW.fit_models(packed, KEYS, "multiplicative", PERIOD, "fit", HORIZON, partitions=False)
         return HW.forecasts(table, KEYS, cal.future_day, extra=["alpha", "beta", "gamma", "sse"])
     from daycast.plans.arima import predict_output
 
     packed = prepared_packed(rows, cal, KEYS, "additive", PERIOD)
-    return predict_output(AR.auto_models(packed, KEYS, HORIZON), KEYS, cal)
+    return predict_output(AR.auto_models(packed, KEYS, HORIZON, partitions=False), KEYS, cal)
 
 
 def batch_forecast_to_text(spark: SparkSession, data_dir: str, prefix: str, model: str = "holtwinters"):

@@ -46,9 +46,10 @@ def aligned(
     calendar: Calendar,
     keys: Sequence[str] = ("key",),
     reducer: str = "sum",
+    partitions: int | None = None,
 ) -> DataFrame:
     """``(keys..., t, value)`` over the whole calendar."""
-    return S.align(obs, calendar, list(keys), reducer)
+    return S.align(obs, calendar, list(keys), reducer, partitions=partitions)
 
 
 def prepared_long(
@@ -57,10 +58,11 @@ def prepared_long(
     keys: Sequence[str] = ("key",),
     reducer: str = "sum",
     fill: str = "linear",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Aligned rows plus ``filled``: the method's fill with edges held."""
     fill_ops.check_fill(fill)
-    return fill_ops.fill(aligned(obs, calendar, keys, reducer), list(keys), fill, hold_edges=True)
+    return fill_ops.fill(aligned(obs, calendar, keys, reducer, partitions), list(keys), fill, hold_edges=True)
 
 
 def prepared_packed(
@@ -72,8 +74,16 @@ def prepared_packed(
     reducer: str = "sum",
     fill: str = "linear",
 ) -> DataFrame:
-    """``(keys..., values, observed, status)``: model input per key."""
-    packed = S.pack(prepared_long(obs, calendar, keys, reducer, fill), list(keys))
+    """``(keys..., values, observed, status)``: model input per key.
+
+    Keys are spread over the model tasks at the alignment step, so filling,
+    packing and fitting share one partitioning; pass ``partitions=False``
+    to the model operators.
+    """
+    from daycast.session import model_partitions
+
+    parts = model_partitions(obs.sparkSession)
+    packed = S.pack(prepared_long(obs, calendar, keys, reducer, fill, parts), list(keys))
     return packed.withColumn("status", S.status_column(model_type, period))
 
 

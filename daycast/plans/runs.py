@@ -68,11 +68,11 @@ def run_forecasts(obs: DataFrame, request: dict) -> tuple[DataFrame, DataFrame]:
         model_type = request["model_type"].lower()
         period = int(request["period"])
         packed = prepared_packed(rows, cal, KEYS, model_type, period, request["reducer"], request["fill"])
-        table = HW.fit_models(packed, KEYS, model_type, period, "fit", horizon)
+        table = HW.fit_models(packed, KEYS, model_type, period, "fit", horizon, partitions=False)
         fc = HW.forecasts(table, KEYS, cal.future_day)
     else:
         packed = prepared_packed(rows, cal, KEYS, "additive", PERIOD, request["reducer"], request["fill"])
-        table = AR.auto_models(packed, KEYS, horizon)
+        table = AR.auto_models(packed, KEYS, horizon, partitions=False)
         rows_ = table.where(F.col("status") == "ok").select(*KEYS, F.posexplode("forecast").alias("_i", "forecast"))
         step = F.col("_i") + 1
         fc = rows_.select(*KEYS, step.cast("int").alias("step"), cal.future_day(step).alias("day"), "forecast")

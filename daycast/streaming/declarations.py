@@ -190,7 +190,7 @@ class DeclarationStream:
         daily = daily.join(keys, daily["key"].eqNullSafe(keys["key"]), "left_semi")
         obs = daily.select("key", F.col("day").cast("timestamp_ntz").alias("ts"), F.col("sum_value").alias("value"))
         packed = prepared_packed(obs, cal, ["key"], self.model_type, self.period)
-        table = HW.fit_models(packed, ["key"], self.model_type, self.period, self.params, self.horizon or 1)
+        table = HW.fit_models(packed, ["key"], self.model_type, self.period, self.params, self.horizon or 1, partitions=False)
         out = table.select(
             "key", "status", "alpha", "beta", "gamma", "level", "trend", "season", "forecast",
             F.lit(batch_id).cast("long").alias("batch_id"),
