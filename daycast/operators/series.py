@@ -229,3 +229,22 @@ def status_over_rows(
     if model_type == "multiplicative":
         status = status.when(F.max((v <= F.lit(0.0)).cast("int")).over(w) == 1, F.lit("non_positive"))
     return status.otherwise(F.lit("ok"))
+
+
+def forecast_calendar(keys_df: DataFrame, keys: Sequence[str], calendar: Calendar, horizon: int) -> DataFrame:
+    """Slot labels over the history and the forecast horizon, per key.
+
+    ``(keys..., t, slot, label, is_forecast)`` for ``t = 0..n-1+horizon``;
+    ``label`` is ``yyyy-MM-dd HH:mm:ss`` and ``is_forecast`` marks the
+    ``horizon`` slots after the calendar.
+    """
+    if horizon < 0:
+        raise ValueError("horizon must not be negative")
+    total = calendar.n + horizon
+    rows = keys_df.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(0), F.lit(total - 1))).alias("t"))
+    slot = calendar.slot_time(F.col("t"))
+    return rows.select(
+        *keys, "t", slot.alias("slot"),
+        F.date_format(slot, "yyyy-MM-dd HH:mm:ss").alias("label"),
+        (F.col("t") >= F.lit(calendar.n)).alias("is_forecast"),
+    )

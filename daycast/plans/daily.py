@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from daycast.functions.calendar import Calendar
 from daycast.operators import fill as fill_ops
 from daycast.operators import series as S
-from daycast.plans.prepare import PERIOD, TRAIN_FIRST_DAY, TRAIN_LAST_DAY, aligned, observations
+from daycast.plans.prepare import HORIZON, PERIOD, TRAIN_FIRST_DAY, TRAIN_LAST_DAY, aligned, observations
 from daycast.sources.declarations import CURRENT_LINES_SQL
 from daycast.plans.reference_sql_parts import NEIGHBOURS_CTES, PREPARED_CTES, ALIGNED_CTES, LINEAR_FILL
 
 KEYS = ["key"]
+# The span the declarations cover; rows dated outside it are typing errors.
+SPAN_FIRST_DAY = "2017-01-01"
+SPAN_LAST_DAY = "2018-12-31"
 
 
 def _daily(spark, data_dir, first_day=TRAIN_FIRST_DAY, last_day=TRAIN_LAST_DAY):
@@ -23,6 +26,27 @@ def _daily(spark, data_dir, first_day=TRAIN_FIRST_DAY, last_day=TRAIN_LAST_DAY):
     return cal, aligned(observations(spark, data_dir), cal, KEYS)
 
 
+def uniform_index(spark: SparkSession, data_dir: str, first_day=SPAN_FIRST_DAY, last_day=SPAN_LAST_DAY) -> DataFrame:
+    """The daily index covering every acceptance day the current lines use.
+
+    Bounds are the first and last acceptance day inside the declared span;
+    one row per day, ``t`` counting from 0.
+    """
+    span = Calendar.daily(first_day, last_day)
+    obs = observations(spark, data_dir).where(span.contains(F.col("ts")))
+    bounds = obs.agg(F.min(F.to_date("ts")).alias("_first"), F.max(F.to_date("ts")).alias("_last"))
+    days = bounds.where(F.col("_first").isNotNull()).select(
+        F.posexplode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("t", "day")
+    )
+    return days.select(F.col("t").cast("int").alias("t"), "day")
+
+
+def forecast_calendar(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Per key of the training window, dated labels of its history and forecast slots."""
+    cal, long = _daily(spark, data_dir)
+    return S.forecast_calendar(long.select("key").distinct(), KEYS, cal, horizon)
+
+
 def align_observations(spark: SparkSession, data_dir: str, first_day=TRAIN_FIRST_DAY, last_day=TRAIN_LAST_DAY) -> DataFrame:
     """Each key's daily sum of declared prices on every window day (null when none)."""
     cal, long = _daily(spark, data_dir, first_day, last_day)

@@ -172,9 +172,9 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Quantiles of the price report and the sketch accuracy behind them: a rank
-# error of at most n / 10000, well inside one percent.
+# error of at most n / 2000, a twentieth of the one percent allowed.
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
-SKETCH_ACCURACY = 10000
+SKETCH_ACCURACY = 2000
 
 
 def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
