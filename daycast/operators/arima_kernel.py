@@ -174,7 +174,7 @@ def _valid(beta, p, q, with_c):
     return roots_ok(phi, False) & roots_ok(theta, True) & np.isfinite(beta).all(axis=1)
 
 
-def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 25):
+def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 12):
     """Coefficients ``(S, k)`` = ``[c,] φ..., θ...`` minimising CSS per row."""
     W = np.asarray(W, dtype=np.float64)
     S, N = W.shape
