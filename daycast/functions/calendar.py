@@ -42,6 +42,7 @@ class Calendar:
 
     @staticmethod
     def daily(first_day, last_day) -> "Calendar":
+        """Days from ``first_day`` to ``last_day``; instants are floored to midnight."""
         return Calendar.from_bounds(first_day, last_day, "DAY", 1)
 
     @staticmethod

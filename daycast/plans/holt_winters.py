@@ -24,6 +24,7 @@ from daycast.plans.prepare import (
     standard_calendar,
 )
 from daycast.operators import series as S
+from daycast.plans.reference_sql_parts import holt_winters_ctes
 
 KEYS = ["key"]
 FIXED = (0.3, 0.1, 0.1)
@@ -146,7 +147,7 @@ ALL_LINES = "all_lines"
 
 def single_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current lines as one series, fitted multiplicative, 31 days past the window."""
-    cal = Calendar.daily(SINGLE_SERIES_START[:10], SINGLE_SERIES_END[:10])
+    cal = Calendar.daily(SINGLE_SERIES_START, SINGLE_SERIES_END)
     table = models(spark, data_dir, "multiplicative", "fit", calendar=cal, key_label=ALL_LINES)
     return predict_output(table, KEYS, cal)
 
@@ -172,3 +173,37 @@ def hierarchy_coherence(spark: SparkSession, data_dir: str, params=FIXED) -> Dat
         "step", cal.future_day(F.col("step")).alias("day"), "total", "sum_of_keys",
         (F.col("total") - F.col("sum_of_keys")).alias("gap"),
     )
+
+
+# Reference SQL of the fixed-parameter Holt-Winters jobs (DuckDB, recursive).
+HW_COMPONENTS_SQL = "WITH RECURSIVE " + holt_winters_ctes("multiplicative") + """
+SELECT r.key, r.t, CAST(DATE '2018-01-01' + r.t AS DATE) AS day, r.fitted, r.L AS level, r.B AS trend, r.seas AS season
+FROM rec r WHERE r.t >= 7
+UNION ALL
+SELECT i.key, CAST(u.j - 1 AS INTEGER) AS t, CAST(DATE '2018-01-01' + CAST(u.j - 1 AS INTEGER) AS DATE) AS day,
+       NULL AS fitted, NULL AS level, NULL AS trend, i.ring[u.j] AS season
+FROM init i, (SELECT range AS j FROM range(1, 8)) u
+"""
+
+HW_FITTED_SQL = "WITH RECURSIVE " + holt_winters_ctes("multiplicative") + """
+SELECT r.key, r.t, CAST(DATE '2018-01-01' + r.t AS DATE) AS day, p.filled AS value, r.fitted
+FROM rec r JOIN prepared p ON p.key IS NOT DISTINCT FROM r.key AND p.t = r.t WHERE r.t >= 7
+"""
+
+HW_SSE_SQL = (
+    "SELECT * FROM (WITH RECURSIVE " + holt_winters_ctes("additive")
+    + " SELECT key, 'additive' AS model_type, sse FROM rec WHERE t = 180)"
+    + " UNION ALL SELECT * FROM (WITH RECURSIVE " + holt_winters_ctes("multiplicative")
+    + " SELECT key, 'multiplicative' AS model_type, sse FROM rec WHERE t = 180)"
+)
+
+HW_FORECAST_SQL = "WITH RECURSIVE " + holt_winters_ctes("multiplicative") + """
+SELECT r.key, CAST(h.range AS INTEGER) AS step, CAST(DATE '2018-06-30' + CAST(h.range AS INTEGER) AS DATE) AS day,
+       (r.L + h.range * r.B) * r.ring[((h.range - 1) % 7) + 1] AS forecast
+FROM rec r, range(1, 32) h WHERE r.t = 180
+"""
+
+FLATTEN_FORECAST_SQL = "WITH RECURSIVE " + holt_winters_ctes("multiplicative") + """
+SELECT r.key, CAST(h.range AS INTEGER) AS step, (r.L + h.range * r.B) * r.ring[((h.range - 1) % 7) + 1] AS forecast
+FROM rec r, range(1, 32) h WHERE r.t = 180
+"""

@@ -93,7 +93,7 @@ def constant_key(spark: SparkSession, data_dir: str, label: str = ALL_LINES) ->
 
 def training_window(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Observations whose time falls on a window day (bounds floored to midnight)."""
-    cal = Calendar.daily(start[:10], end[:10])
+    cal = Calendar.daily(start, end)
     return S.training_window(bind_observations(spark, data_dir), cal)
 
 
