@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from daycast.functions.text import shortest_decimal
+
 
 def folder_name(prefix: str, when: dt.datetime | None = None) -> str:
     """``prefix`` followed by the run time as ``yyyy-MM-dd HH-mm-ss`` (24-hour)."""
@@ -17,14 +19,14 @@ def folder_name(prefix: str, when: dt.datetime | None = None) -> str:
 def forecast_line(key: Column, day: Column, forecast: Column) -> Column:
     """``key,yyyy-MM-dd,forecast``; an empty key field for a null key.
 
-    The forecast is Spark's text form of the double, which reads back as
-    the same value.
+    The forecast is written as the shortest decimal that reads back as the
+    same double.
     """
     return F.concat_ws(
         ",",
         F.coalesce(key.cast("string"), F.lit("")),
         F.date_format(day, "yyyy-MM-dd"),
-        forecast.cast("string"),
+        shortest_decimal(forecast),
     )
 
 

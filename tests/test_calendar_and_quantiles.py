@@ -38,3 +38,17 @@ def test_quantiles_within_rank_band(spark, sf001):
             hi = np.searchsorted(prices, q, side="right")
             # Some rank of the reported value lies in the allowed band.
             assert hi >= lo and max(lo, (f - 0.01) * n) <= min(hi, (f + 0.01) * n + 1), (row.key, f)
+
+
+def test_text_lines_round_trip(spark, sf0001):
+    from daycast.plans import holt_winters, landed
+
+    lines = [r.line for r in landed.forecast_text_sink(spark, sf0001).collect()]
+    fc = holt_winters.hw_forecast(spark, sf0001).toPandas()
+    expected = {(k if k is not None else "", str(d), f) for k, d, f in zip(fc.key, fc.day, fc.forecast)}
+    got = set()
+    for line in lines:
+        key, day, value = line.rsplit(",", 2)
+        assert value == repr(float(value))
+        got.add((key, day, float(value)))
+    assert got == expected and len(lines) == len(fc)

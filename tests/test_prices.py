@@ -35,3 +35,13 @@ def test_price_rule(spark):
             assert value is None, text
         else:
             assert value == want, text
+
+
+def test_shortest_decimal(spark):
+    from daycast.functions.text import shortest_decimal
+
+    values = [0.1 + 0.2, 1e7, 1e23, 2.82879384806159e17, 5e-324, -0.0, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(shortest_decimal(F.col("x"))).collect()]
+    assert got[:6] == [repr(v) for v in values[:6]]
+    assert got[6:] == ["NaN", "Infinity", None]
