@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
 
-@F.pandas_udf("string")
-def _shortest(values: pd.Series) -> pd.Series:
+def _shortest_texts(values: pd.Series) -> pd.Series:
     # Arrow hands nulls over as NaN; real NaN never reaches this function.
     return values.map(lambda v: None if pd.isna(v) else repr(float(v)))
 
 
+@functools.cache
+def _shortest_udf():
+    return F.pandas_udf(_shortest_texts, "string")
+
+
 def shortest_decimal(x: Column) -> Column:
     """The shortest decimal text that reads back as the same double.
 
@@ -25,5 +31,5 @@ def shortest_decimal(x: Column) -> Column:
         F.when(F.isnan(v), F.lit("NaN"))
         .when(v == F.lit(float("inf")), F.lit("Infinity"))
         .when(v == F.lit(float("-inf")), F.lit("-Infinity"))
-        .otherwise(_shortest(v))
+        .otherwise(_shortest_udf()(v))
     )

@@ -23,7 +23,7 @@ SPAN_LAST_DAY = "2018-12-31"
 
 def _daily(spark, data_dir, first_day=TRAIN_FIRST_DAY, last_day=TRAIN_LAST_DAY):
     cal = Calendar.daily(first_day, last_day)
-    return cal, aligned(observations(spark, data_dir), cal, KEYS)
+    return cal, aligned(observations(spark, data_dir, within=cal), cal, KEYS)
 
 
 def uniform_index(spark: SparkSession, data_dir: str, first_day=SPAN_FIRST_DAY, last_day=SPAN_LAST_DAY) -> DataFrame:
@@ -33,7 +33,7 @@ def uniform_index(spark: SparkSession, data_dir: str, first_day=SPAN_FIRST_DAY,
     one row per day, ``t`` counting from 0.
     """
     span = Calendar.daily(first_day, last_day)
-    obs = observations(spark, data_dir).where(span.contains(F.col("ts")))
+    obs = observations(spark, data_dir, within=span)
     bounds = obs.agg(F.min(F.to_date("ts")).alias("_first"), F.max(F.to_date("ts")).alias("_last"))
     days = bounds.where(F.col("_first").isNotNull()).select(
         F.posexplode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY"))).alias("t", "day")
@@ -58,7 +58,7 @@ def hourly_series(
 ) -> DataFrame:
     """Each key's hourly sum of declared prices over a month of hours."""
     cal = Calendar.from_bounds(first_hour, last_hour, "HOUR", 1)
-    long = aligned(observations(spark, data_dir), cal, KEYS)
+    long = aligned(observations(spark, data_dir, within=cal), cal, KEYS)
     return long.select("key", cal.slot_time(F.col("t")).alias("slot"), "t", "value")
 
 

@@ -16,7 +16,7 @@ WMA_WEIGHTS = (0.5, 0.3, 0.2)
 
 def _prepared(spark, data_dir):
     cal = standard_calendar()
-    return cal, prepared_long(observations(spark, data_dir), cal, KEYS)
+    return cal, prepared_long(observations(spark, data_dir, within=cal), cal, KEYS)
 
 
 def _observed(long: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def models(
     """The model table for the declarations of ``data_dir``."""
     cal = calendar or standard_calendar()
     keys = list(key_cols) if key_label is None else ["key"]
-    obs = observations(spark, data_dir, key_cols, key_label)
+    obs = observations(spark, data_dir, key_cols, key_label, within=cal)
     packed = prepared_packed(obs, cal, keys, model_type, period)
     return HW.fit_models(packed, keys, model_type, period, params, horizon, components, partitions=False)
 
@@ -85,7 +85,7 @@ def hw_sse(spark: SparkSession, data_dir: str, params=FIXED) -> DataFrame:
     stages are shared.
     """
     cal = standard_calendar()
-    packed = prepared_packed(observations(spark, data_dir), cal, KEYS, "additive", PERIOD)
+    packed = prepared_packed(observations(spark, data_dir, within=cal), cal, KEYS, "additive", PERIOD)
     parts = []
     for m in ("additive", "multiplicative"):
         typed = packed.withColumn("status", S.status_column(m, PERIOD))
@@ -159,7 +159,7 @@ def hierarchy_coherence(spark: SparkSession, data_dir: str, params=FIXED) -> Dat
     line with one key.
     """
     cal = standard_calendar()
-    obs = observations(spark, data_dir)
+    obs = observations(spark, data_dir, within=cal)
     whole = S.constant_key(obs, ALL_LINES)
     total_packed = prepared_packed(whole, cal, KEYS, "additive", PERIOD)
     key_packed = prepared_packed(obs, cal, KEYS, "additive", PERIOD)

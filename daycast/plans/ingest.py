@@ -94,13 +94,16 @@ def constant_key(spark: SparkSession, data_dir: str, label: str = ALL_LINES) ->
 def training_window(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Observations whose time falls on a window day (bounds floored to midnight)."""
     cal = Calendar.daily(start, end)
-    return S.training_window(bind_observations(spark, data_dir), cal)
+    raw = read_table(spark, data_dir, "declarations")
+    cur = decl.current_lines(raw, where=cal.contains(F.col("acpt_date")))
+    return S.bind_observations(cur, "acpt_date", "price", ["key"])
 
 
 def _span_lines(spark, data_dir, columns):
     cal = Calendar.daily(SPAN_FIRST_DAY, SPAN_LAST_DAY)
-    cur = decl.current_lines(read_table(spark, data_dir, "declarations"), columns)
-    return cur.where(cal.contains(F.col("acpt_date"))).withColumn("day", F.to_date("acpt_date"))
+    raw = read_table(spark, data_dir, "declarations")
+    cur = decl.current_lines(raw, columns, where=cal.contains(F.col("acpt_date")))
+    return cur.withColumn("day", F.to_date("acpt_date"))
 
 
 def key_day_reducers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,17 @@ def observations(
     data_dir: str,
     key_cols: Sequence[str] = ("key",),
     key_label: str | None = None,
+    within: Calendar | None = None,
 ) -> DataFrame:
-    """Current declaration lines as ``(keys..., ts, value)``."""
+    """Current declaration lines as ``(keys..., ts, value)``.
+
+    With ``within``, only lines accepted inside that calendar are returned,
+    and the time filter reaches the file scan (see ``current_lines``).
+    """
     cols = ["acpt_date", "price"] + ([] if key_label is not None else list(key_cols))
-    cur = current_lines(read_table(spark, data_dir, "declarations"), cols)
+    raw = read_table(spark, data_dir, "declarations")
+    where = within.contains(F.col("acpt_date")) if within is not None else None
+    cur = current_lines(raw, cols, where)
     return S.bind_observations(cur, "acpt_date", "price", key_cols, key_label)
 
 
@@ -89,9 +96,10 @@ def prepared_packed(
 
 def standard_packed(spark: SparkSession, data_dir: str, model_type: str, key_cols=("key",), key_label=None, calendar=None) -> DataFrame:
     """The standard prepared series (daily sum, linear fill, held edges)."""
-    obs = observations(spark, data_dir, key_cols, key_label)
+    cal = calendar or standard_calendar()
+    obs = observations(spark, data_dir, key_cols, key_label, within=cal)
     keys = list(key_cols) if key_label is None else ["key"]
-    return prepared_packed(obs, calendar or standard_calendar(), keys, model_type, PERIOD)
+    return prepared_packed(obs, cal, keys, model_type, PERIOD)
 
 
 def ok_only(packed: DataFrame) -> DataFrame:

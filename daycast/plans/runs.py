@@ -18,7 +18,7 @@ from daycast.functions.requests import refusal_reason
 from daycast.operators import arima as AR
 from daycast.operators import holt_winters as HW
 from daycast.operators import series as S
-from daycast.plans.prepare import HORIZON, PERIOD, prepared_packed, standard_calendar
+from daycast.plans.prepare import HORIZON, PERIOD, observations, prepared_packed, standard_calendar
 from daycast.session import ensure_checkpoint_dir, new_job_dir
 from daycast.sources.declarations import current_lines
 from daycast.sources.store import committed_parts, read_latest, write_version
@@ -163,9 +163,7 @@ def resumable_predict(
     """
     cal = standard_calendar()
     if "_" not in committed_parts(spark, f"{state_dir}/series"):
-        obs = S.bind_observations(
-            current_lines(read_table(spark, data_dir, "declarations")), "acpt_date", "price", KEYS
-        )
+        obs = observations(spark, data_dir, within=cal)
         packed = prepared_packed(obs, cal, KEYS, "multiplicative", PERIOD)
         bucket = F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.lit("\u0000null"))), F.lit(buckets)).cast("int")
         write_version(packed.withColumn("bucket", bucket), f"{state_dir}/series")

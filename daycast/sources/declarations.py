@@ -53,20 +53,35 @@ def latest_revision(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def current_lines(declarations: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_lines(
+    declarations: DataFrame,
+    columns: list[str] | None = None,
+    where: F.Column | None = None,
+) -> DataFrame:
     """Current row per line with a typed ``price``.
 
     ``columns`` limits what is carried through the shuffle; by default the
     columns needed for series work: time, key and price.
+
+    With ``where`` (a predicate on raw columns, such as a time window) only
+    current rows satisfying it are returned, without deduplicating the whole
+    table: each line's highest revision comes from a narrow scan of the
+    three identity columns (a hash aggregate), while only rows matching
+    ``where`` (a filter that reaches the file scan) are deduplicated and
+    kept if they carry that revision. Both sides are partitioned by line, so
+    the join adds no exchange.
     """
     if columns is None:
         columns = ["acpt_date", "key", "price"]
-    rows = declarations
+    rows = declarations if where is None else declarations.where(where)
     if "price" in columns:
         rows = rows.withColumn("price", parse_price(F.col("dclr_usd_prc")))
     payload = [c for c in columns if c != "revision"]
     rows = rows.select(*LINE_KEY, "revision", *payload)
     cur = latest_revision(rows, ["revision", *payload])
+    if where is not None:
+        top = declarations.groupBy(*LINE_KEY).agg(F.max("revision").alias("_top"))
+        cur = cur.join(top, LINE_KEY, "inner").where(F.col("revision") == F.col("_top")).drop("_top")
     return cur.select(*LINE_KEY, *columns)
 
 

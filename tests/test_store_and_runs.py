@@ -1,5 +1,7 @@
 import uuid
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,7 +78,9 @@ def test_resume_after_stop_equals_uninterrupted(spark, sf0001):
     after = _rows(resumed, ["key", "step", "forecast", "alpha"])
     assert set(before) <= set(after)
     whole = _rows(holt_winters.holt_winters_predict(spark, sf0001), ["key", "step", "forecast", "alpha"])
-    assert after == whole
+    assert [r[:2] for r in after] == [r[:2] for r in whole]
+    # Daily sums may add in another order; values agree to rounding.
+    assert np.allclose([r[2:] for r in after], [r[2:] for r in whole], rtol=1e-9)
 
 
 def test_bad_requests_fail_before_any_job(spark, sf0001):
