@@ -100,10 +100,11 @@ def training_window(spark: SparkSession, data_dir: str, start=WINDOW_START, end=
 
 
 def _span_lines(spark, data_dir, columns):
+    # The span holds nearly every row, so deduplicating first and filtering
+    # after is cheaper here than pushing the span to the scan.
     cal = Calendar.daily(SPAN_FIRST_DAY, SPAN_LAST_DAY)
-    raw = read_table(spark, data_dir, "declarations")
-    cur = decl.current_lines(raw, columns, where=cal.contains(F.col("acpt_date")))
-    return cur.withColumn("day", F.to_date("acpt_date"))
+    cur = decl.current_lines(read_table(spark, data_dir, "declarations"), columns)
+    return cur.where(cal.contains(F.col("acpt_date"))).withColumn("day", F.to_date("acpt_date"))
 
 
 def key_day_reducers(spark: SparkSession, data_dir: str) -> DataFrame:
