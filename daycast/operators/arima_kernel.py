@@ -263,7 +263,7 @@ def candidate_orders(limit: int):
     return [(p, total - p) for total in range(limit + 1) for p in range(total + 1)]
 
 
-def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER):
+def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):
     """Choose and fit an ARIMA model per row of ``Y``.
 
     Returns a list of dicts with ``p, d, q, intercept, ar, ma,
@@ -274,10 +274,16 @@ def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER):
     residuals; the chosen model is never worse by that AIC than
     ``(0, d, 0)`` with the mean difference as intercept (none if ``d = 2``).
     A series constant after differencing gets ``(0, d, 0)`` with that
-    constant as intercept and no likelihood.
+    constant as intercept and no likelihood. Rows are fitted ``chunk`` at a
+    time to bound memory.
     """
     Y = np.asarray(Y, dtype=np.float64)
     S = Y.shape[0]
+    if S > chunk:
+        out = []
+        for lo in range(0, S, chunk):
+            out.extend(auto_fit(Y[lo : lo + chunk], max_order, chunk))
+        return out
     d_all, _ = differencing_order(Y)
     out = [None] * S
     for d in (0, 1, 2):

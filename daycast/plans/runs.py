@@ -9,6 +9,7 @@ others intact.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -80,7 +81,7 @@ def run_forecasts(obs: DataFrame, request: dict) -> tuple[DataFrame, DataFrame]:
     return fc.select(run_id, "key", "step", "day", "forecast"), table
 
 
-def batch_forecast_runs(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def batch_forecast_runs(spark: SparkSession, data_dir: str, table_dir: str | None = None, concurrency: int = 4) -> DataFrame:
     """Run every valid request and return all their forecasts.
 
     Requests are checked first; then each run is written as its own part of
@@ -89,12 +90,18 @@ def batch_forecast_runs(spark: SparkSession, data_dir: str, table_dir: str | Non
     requests = valid_requests(spark, data_dir)
     table_dir = table_dir or new_job_dir(spark, "forecast-runs")
     obs = current_observations(spark, data_dir)
-    for req in requests:
+
+    def run_one(req):
         try:
             fc, _ = run_forecasts(obs, req)
             write_version(fc, table_dir, part=str(req["run_id"]))
         except Exception:  # one failing run must not stop the others
             log.exception("forecast run %s failed", req["run_id"])
+
+    # Runs are independent Spark jobs; submitting a few at once keeps the
+    # cluster busy while one run's small stages finish.
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(requests) or 1))) as pool:
+        list(pool.map(run_one, requests))
     return read_latest(spark, table_dir, RUN_FORECAST_SCHEMA).select(*RUN_FORECAST_SCHEMA.names)
 
 

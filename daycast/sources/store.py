@@ -1,8 +1,9 @@
 """Versioned table folders with an append-only commit log.
 
-A writer puts its rows in a fresh folder and only then appends a commit
-record, so readers see either the previous version or the complete new one,
-never a partial write. Nothing is deleted: rerunning a job adds a version.
+A writer puts its rows in a fresh folder and only then adds a commit record
+(a folder of its own), so readers see either the previous version or the
+complete new one, never a partial write, and concurrent writers never share
+a folder. Nothing is deleted: rerunning a job adds a version.
 """
 
 from __future__ import annotations
@@ -35,13 +36,14 @@ def write_version(df: DataFrame, table_dir: str, version: str | None = None, par
     record = spark.createDataFrame(
         [(part or "_", version, dt.datetime.now(dt.timezone.utc).isoformat())], _COMMIT
     )
-    record.coalesce(1).write.mode("append").json(f"{table_dir}/_commits")
+    # Each commit is its own folder, so concurrent writers never share one.
+    record.coalesce(1).write.mode("errorifexists").json(f"{table_dir}/_commits/{version}-{uuid.uuid4().hex[:8]}")
     return version
 
 
 def commits(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(part, version)`` of the latest committed version of every part."""
-    log = spark.read.schema(_COMMIT).json(f"{table_dir}/_commits")
+    log = spark.read.schema(_COMMIT).json(f"{table_dir}/_commits/*")
     return log.groupBy("part").agg(F.max(F.struct("committed_at", "version"))["version"].alias("version"))
 
 

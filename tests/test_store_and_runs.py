@@ -86,3 +86,16 @@ def test_resume_after_stop_equals_uninterrupted(spark, sf0001):
 def test_bad_requests_fail_before_any_job(spark, sf0001):
     with pytest.raises(ValueError):
         runs.request_by_id(spark, sf0001, 1013)
+
+
+def test_concurrent_writers(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table = _fresh(spark, "concurrent")
+
+    def write(i):
+        write_version(spark.createDataFrame([(i, f"v{i}")], "id int, v string"), table, part=str(i))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, range(6)))
+    assert _rows(read_latest(spark, table), ["id", "v"]) == [(i, f"v{i}") for i in range(6)]
