@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daycast.functions.calendar import Calendar
@@ -19,7 +18,6 @@ from daycast.plans.prepare import (
     HORIZON,
     PERIOD,
     observations,
-    prepared_long,
     prepared_packed,
     standard_calendar,
 )

@@ -61,7 +61,7 @@ def parse_time(text: Column) -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     head = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.regexp_replace(_strip_cr(F.col("line")), "^﻿", "").alias("_h")
+        "file_name", F.regexp_replace(_strip_cr(F.col("line")), "^\ufeff", "").alias("_h")
     )
     names = split_fields(F.col("_h"))
     return head.select(
