@@ -86,19 +86,27 @@ def reduce_slots(
 def densify(slot_values: DataFrame, calendar: Calendar, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Every slot of the calendar for every key present; empty slots are null.
 
-    The key's occupied slots are gathered into a map (at most ``n`` entries)
-    and the full calendar is generated from it, so no join or cross product
-    is needed. With ``partitions`` the slot rows are hash-partitioned by key
-    into that many tasks first; later windows, packing and model fitting on
-    the same key reuse this partitioning.
+    A key's occupied slots (at most ``n``) are gathered and sorted; the full
+    calendar is then built in one linear pass: each occupied slot is preceded
+    by a run of nulls as long as the gap before it, and the runs are
+    flattened and padded to ``n``. No join or cross product is needed. With
+    ``partitions`` the slot rows are hash-partitioned by key into that many
+    tasks first; later windows, packing and model fitting on the same key
+    reuse this partitioning.
     """
     n = calendar.n
     if partitions:
         slot_values = slot_values.repartition(partitions, *keys) if keys else slot_values.repartition(partitions)
-    by_key = slot_values.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("t", "value"))).alias("_m")
-    )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.try_element_at(F.col("_m"), i))
+    by_key = slot_values.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("t", "value"))).alias("_e"))
+    entries = F.col("_e")
+    nothing = F.lit(None).cast("double")
+
+    def piece(e, j):
+        prev_t = F.when(j == 0, F.lit(-1)).otherwise(F.element_at(entries, j)["t"])
+        return F.concat(F.array_repeat(nothing, e["t"] - prev_t - 1), F.array(e["value"]))
+
+    last_t = F.element_at(entries, -1)["t"]
+    dense = F.concat(F.flatten(F.transform(entries, piece)), F.array_repeat(nothing, F.lit(n - 1) - last_t))
     return by_key.select(*keys, F.posexplode(dense).alias("t", "value"))
 
 
