@@ -27,11 +27,28 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str, version: str | None = None, part: str = "") -> str:
-    """Write ``df`` as a new version of part ``part`` of ``table_dir``."""
+def version_path(table_dir: str, part: str, version: str) -> str:
+    return f"{table_dir}/data/part={part or '_'}/version={version}"
+
+
+def write_version(
+    df: DataFrame,
+    table_dir: str,
+    version: str | None = None,
+    part: str = "",
+    partition_by: list[str] | None = None,
+) -> str:
+    """Write ``df`` as a new version of part ``part`` of ``table_dir``.
+
+    ``partition_by`` lays the rows out in column folders, so readers that
+    filter on those columns list and read only the matching folders.
+    """
     version = version or new_version()
-    folder = f"{table_dir}/data/part={part or '_'}/version={version}"
-    df.write.mode("errorifexists").parquet(folder)
+    folder = version_path(table_dir, part, version)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     spark = df.sparkSession
     record = spark.createDataFrame(
         [(part or "_", version, dt.datetime.now(dt.timezone.utc).isoformat())], _COMMIT

@@ -33,7 +33,7 @@ from daycast.functions.calendar import Calendar
 from daycast.functions.prices import parse_price
 from daycast.operators import holt_winters as HW
 from daycast.plans.prepare import prepared_packed
-from daycast.sources.store import read_latest, write_version
+from daycast.sources.store import read_latest, version_path, write_version
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -54,6 +54,7 @@ LINE_STATE = T.StructType(
         T.StructField("price", T.DoubleType()),
     ]
 )
+LOG_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -159,9 +160,13 @@ class DeclarationStream:
     def _batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         part = str(batch_id)
-        write_version(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), self.log_dir, part=part)
-        log = read_latest(spark, self.log_dir)
-        mine = log.where(F.col("batch_id") == batch_id)
+        tagged = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        version = write_version(tagged, self.log_dir, part=part, partition_by=["day"])
+        # This batch's changes, read back from the folder just written.
+        mine = spark.read.option("basePath", version_path(self.log_dir, part, version)).parquet(
+            version_path(self.log_dir, part, version)
+        )
+        log = read_latest(spark, self.log_dir, LOG_SCHEMA)
         # The days one batch touches are bounded by the calendar, not by rows.
         days = [r["day"] for r in mine.where(F.col("day").isNotNull()).select("day").distinct().collect()]
         if not days:
@@ -176,7 +181,7 @@ class DeclarationStream:
             fresh["sum_value"],
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        write_version(out, self.daily_dir, part=part)
+        write_version(out, self.daily_dir, part=part, partition_by=["day"])
         if self.window is not None:
             self._refresh_models(spark, mine, batch_id)
 
