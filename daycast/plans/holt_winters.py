@@ -1,6 +1,6 @@
 """Holt-Winters jobs on the prepared daily series of declared value.
 
-The standard setting is the one of the reference batch job: training window
+The standard batch setting: training window
 2018-01-01..2018-06-30, linear fill with held edges, period 7, horizon 31,
 multiplicative model. Fixed-parameter jobs use (0.3, 0.1, 0.1), the search's
 starting point.

@@ -1,4 +1,4 @@
-"""Property tests: brute-force references and invariances."""
+"""Property tests: brute-force evaluations and invariances."""
 
 import datetime as dt
 import math
