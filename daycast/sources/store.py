@@ -45,6 +45,10 @@ def write_version(
     """
     version = version or new_version()
     folder = version_path(table_dir, part, version)
+    if partition_by:
+        # About one file per folder: rows are rebalanced by the folder
+        # columns, and adaptive execution splits a folder that is too large.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

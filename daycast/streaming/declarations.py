@@ -9,9 +9,9 @@ or amended). The job has two parts:
    for the key-day it leaves. Exact repeats and older revisions emit
    nothing. The state lives in the stream's checkpoint, so a restart
    continues from the last committed batch.
-2. ``foreachBatch`` appends the changes to a line log partitioned by day and
-   recomputes only the key-days of the days the batch touched, from the log
-   of those days (partition-pruned). Every batch's output is committed as a
+2. ``foreachBatch`` appends the changes to a line log partitioned by month
+   and recomputes only the key-days of the days the batch touched, reading
+   only the month folders of those days. Every batch's output is committed as a
    new version keyed by batch id; replaying a batch after a stop writes the
    same rows again and readers keep one version per batch, so nothing is
    lost or counted twice.
@@ -54,7 +54,9 @@ LINE_STATE = T.StructType(
         T.StructField("price", T.DoubleType()),
     ]
 )
-LOG_SCHEMA = T.StructType(CHANGE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+LOG_SCHEMA = T.StructType(
+    CHANGE_SCHEMA.fields + [T.StructField("batch_id", T.LongType()), T.StructField("month", T.DateType())]
+)
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("key", T.StringType()),
@@ -63,10 +65,16 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("priced", T.LongType()),
         T.StructField("sum_value", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("month", T.DateType()),
     ]
 )
 
 
+def _month(day):
+    """First day of the month: the folder a day's rows are stored under."""
+    return F.trunc(day, "MM")
+
+
 def _track_line(line, frames: Iterator[pd.DataFrame], state):
     """Emit a change when a line's revision rises; remember the new row."""
     best = None
@@ -160,8 +168,8 @@ class DeclarationStream:
     def _batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         part = str(batch_id)
-        tagged = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        version = write_version(tagged, self.log_dir, part=part, partition_by=["day"])
+        tagged = changes.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("month", _month(F.col("day")))
+        version = write_version(tagged, self.log_dir, part=part, partition_by=["month"])
         # This batch's changes, read back from the folder just written.
         mine = spark.read.option("basePath", version_path(self.log_dir, part, version)).parquet(
             version_path(self.log_dir, part, version)
@@ -171,7 +179,8 @@ class DeclarationStream:
         days = [r["day"] for r in mine.where(F.col("day").isNotNull()).select("day").distinct().collect()]
         if not days:
             return
-        fresh = recompute_days(log, days)
+        months = sorted({d.replace(day=1) for d in days})
+        fresh = recompute_days(log.where(F.col("month").isin(months)), days)
         touched = mine.where(F.col("day").isNotNull()).select("key", "day").distinct()
         cond = touched["key"].eqNullSafe(fresh["key"]) & (touched["day"] == fresh["day"])
         out = touched.join(fresh, cond, "left").select(
@@ -181,7 +190,7 @@ class DeclarationStream:
             fresh["sum_value"],
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        write_version(out, self.daily_dir, part=part, partition_by=["day"])
+        write_version(out.withColumn("month", _month(F.col("day"))), self.daily_dir, part=part, partition_by=["month"])
         if self.window is not None:
             self._refresh_models(spark, mine, batch_id)
 
@@ -191,7 +200,7 @@ class DeclarationStream:
         keys = mine.where(inside).select("key").distinct()
         if keys.isEmpty():
             return
-        daily = daily_view(spark, self.daily_dir).where(inside)
+        daily = daily_view(spark, self.daily_dir, cal.first_day, cal.last_day)
         daily = daily.join(keys, daily["key"].eqNullSafe(keys["key"]), "left_semi")
         obs = daily.select("key", F.col("day").cast("timestamp_ntz").alias("ts"), F.col("sum_value").alias("value"))
         packed = prepared_packed(obs, cal, ["key"], self.model_type, self.period)
@@ -216,9 +225,18 @@ class DeclarationStream:
         return writer.start()
 
 
-def daily_view(spark: SparkSession, daily_dir: str) -> DataFrame:
-    """Latest row per key-day across batches; key-days without lines are dropped."""
+def daily_view(spark: SparkSession, daily_dir: str, first_day=None, last_day=None) -> DataFrame:
+    """Latest row per key-day across batches; key-days without lines are dropped.
+
+    With ``first_day``/``last_day`` only the month folders of that range are
+    read.
+    """
     rows = read_latest(spark, daily_dir, DAILY_SCHEMA)
+    if first_day is not None and last_day is not None:
+        rows = rows.where(
+            F.col("month").between(F.lit(first_day.replace(day=1)), F.lit(last_day.replace(day=1)))
+            & F.col("day").between(F.lit(first_day), F.lit(last_day))
+        )
     latest = rows.groupBy("key", "day").agg(
         F.max(F.struct("batch_id", "lines", "priced", "sum_value")).alias("r")
     )
