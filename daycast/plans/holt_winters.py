@@ -60,6 +60,17 @@ def holt_winters_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_output(table, KEYS, cal)
 
 
+def additive_holt_winters_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted additive Holt-Winters per key: 31 dated forecasts with the fit error.
+
+    The additive model needs no positive values, so keys with zero or
+    negative days are forecast too.
+    """
+    cal = standard_calendar()
+    table = models(spark, data_dir, "additive", "fit", calendar=cal)
+    return predict_output(table, KEYS, cal)
+
+
 def hw_components(spark: SparkSession, data_dir: str, params=FIXED) -> DataFrame:
     """Fitted value, level, trend and season per key and day at given parameters."""
     cal = standard_calendar()

@@ -86,3 +86,19 @@ def test_auto_fit_report_checks(spark, sf0001):
         text = report.loc[f.key].coefficients
         parsed = [float(x) for x in text.split(",")] if text else []
         assert parsed == ([f.intercept] if not pd.isna(f.intercept) else []) + list(f.ar) + list(f.ma)
+
+
+def test_additive_predict_checks(spark, sf0001):
+    from tests.test_properties import scalar_holt_winters
+
+    out = holt_winters.additive_holt_winters_predict(spark, sf0001).toPandas().fillna({"key": "<null>"})
+    series = {("<null>" if k is None else k): v for k, v in _series(spark, sf0001, "additive").items()}
+    assert set(out.key) == set(series)
+    for key, y in series.items():
+        rows = out[out.key == key].sort_values("step")
+        a, b, g, sse = rows.iloc[0][["alpha", "beta", "gamma", "sse"]]
+        want_sse, fc = scalar_holt_winters(list(y), 7, False, a, b, g, 31)
+        assert np.isclose(sse, want_sse, rtol=1e-7)
+        assert np.allclose(rows.forecast, fc, rtol=1e-7, atol=1e-6)
+        start, _ = scalar_holt_winters(list(y), 7, False, 0.3, 0.1, 0.1, 1)
+        assert sse <= start * (1 + 1e-9)
