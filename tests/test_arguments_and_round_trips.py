@@ -53,3 +53,13 @@ def test_rolling_origin_matches_a_holdout_at_that_origin(spark, sf0001):
     m = rolling.merge(direct, on="key", how="outer", indicator=True)
     assert (m["_merge"] == "both").all()
     assert np.allclose(m.rmse_x, m.rmse_y, rtol=1e-9) and (m.days_x == m.days_y).all()
+
+
+def test_fill_backtest_linear_rows_equal_the_holdout(spark, sf0001):
+    fills = backtest.fill_method_backtest(spark, sf0001).toPandas()
+    assert set(fills["fill"]) <= {"linear", "nearest", "next", "previous"}
+    linear = fills[fills["fill"] == "linear"].fillna({"key": "<null>"})
+    hold = backtest.holdout_backtest_hw(spark, sf0001).toPandas().fillna({"key": "<null>"})
+    m = linear.merge(hold, on="key", how="outer", indicator=True)
+    assert (m["_merge"] == "both").all()
+    assert np.allclose(m.rmse_x, m.rmse_y, rtol=1e-9) and (m.days_x == m.days_y).all()
