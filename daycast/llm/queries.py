@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daycast.llm import secrets, sharding
+from daycast.llm import decontamination, packing, pii, secrets, sharding, token_counts
 from daycast.sources.tables import read_table
 
 
@@ -20,3 +20,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen training shards that each hold the mixture of sources of all documents."""
     return sharding.document_shards(read_table(spark, data_dir, "documents"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training tokens of every document and of each of its paragraphs."""
+    return token_counts.document_tokens(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the evaluation benchmark, with the items."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document and the words beside it that reveal it."""
+    return pii.personal_data_report(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as training sequences of at most 2048 tokens, as few as possible."""
+    return packing.packed_documents(read_table(spark, data_dir, "documents"))
