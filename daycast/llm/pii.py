@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daycast.llm.bit_table import bit_table, places
 from daycast.llm.secrets import count_kind, span_text
 from daycast.llm.text import find_words, pieces
 from daycast.session import ensure_checkpoint_dir
@@ -31,8 +32,6 @@ NEAR = 8
 SUPPORT = 3
 #: Shares of an entity's information from which on a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
-#: Places in the table of words that may matter, whatever the size of the corpus.
-FILTER_BITS = 2**24
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -103,10 +102,9 @@ _FOUND = "doc_id long, body long, spans array<struct<kind:string,start:int,end:i
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in pieces(batches):
         out = []
-        for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
+        for doc_id, text, body in zip(rows["doc_id"], rows["text"], rows["body"], strict=True):
             spans = find_entities(text)
             near = _context(text, spans) if spans else []
-            body = _signed(xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace"))) if spans else 0
             out.append((doc_id, body, [{"kind": k, "start": a, "end": b} for k, a, b in spans], near))
         yield pd.DataFrame(out, columns=["doc_id", "body", "spans", "near"])
 
@@ -117,21 +115,13 @@ def _document_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
     A bit table of fixed size keeps the words that are surely not asked for
     out of the shuffle.
     """
-    position = F.pmod("term", F.lit(FILTER_BITS))
-    parts = terms.groupBy(F.bitmap_bucket_number(position).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits"))
-    table = np.zeros(FILTER_BITS, bool)
-    for part in parts.collect():
-        # Bucket 1 has the positions from 1 on; position 0 is in bucket 0.
-        bits = np.unpackbits(np.frombuffer(part.bits, np.uint8), bitorder="little")
-        at = (part.bucket - 1) * len(bits) + 1 + np.flatnonzero(bits) if part.bucket else np.zeros(1, np.int64)
-        table[at % FILTER_BITS] = True
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(table))
+    shared = documents.sparkSession.sparkContext.broadcast(bit_table(terms))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked = np.unpackbits(shared.value).astype(bool)
         for rows in pieces(batches):
             w = find_words(rows["text"])
-            hit = asked[w.hashes.view(np.int64) % FILTER_BITS]
+            hit = asked[places(w.hashes)]
             document = np.repeat(np.arange(len(rows)), np.diff(w.first))[hit]
             pairs = pd.DataFrame({"term": w.hashes.view(np.int64)[hit], "document": document}).drop_duplicates()
             yield pairs.groupby("term").size().reset_index(name="n")
@@ -141,15 +131,16 @@ def _document_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """Spans to sanitise per document: ``doc_id``, ``spans``, ordered by kind and start.
+    """Spans to sanitise per document, ordered by kind and start: ``doc_id``, ``body``, ``spans``.
 
+    ``body`` is the 64-bit hash of the text that the spans belong to.
     After the forms of personal data come the kinds ``generalise`` and
     ``remove``: words that reveal a value beside them. A null or empty text has
     none, and repeated rows each give a row. Documents without personal data are
     never touched.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    found = documents.select("doc_id", "text").mapInPandas(_scan, _FOUND).checkpoint()
+    found = documents.select("doc_id", "text", F.xxhash64("text").alias("body")).mapInPandas(_scan, _FOUND).checkpoint()
     near = found.select("doc_id", "body", F.explode("near").alias("n")).select("doc_id", "body", "n.*")
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
     # A word counts as evidence only if different texts repeat it: copies of one text prove nothing.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daycast.llm import decontamination, packing, pii, secrets, sharding, token_counts
+from daycast.llm import cap_filters, decontamination, language_model, packing, pii, secrets, set_join, sharding, token_counts, toxicity
 from daycast.sources.tables import read_table
 
 
@@ -40,3 +40,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences of at most 2048 tokens, as few as possible."""
     return packing.packed_documents(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are nearly the same."""
+    return cap_filters.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones."""
+    return toxicity.toxicity_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, of which training keeps one."""
+    return set_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model of the corpus finds every document, to spot text unlike the rest."""
+    return language_model.language_report(read_table(spark, data_dir, "documents"))
