@@ -78,7 +78,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """How often each token occurs: ``word``, its hash, and ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in pieces(batches, chars=8_000_000):
+        for rows in pieces(batches, chars=4_000_000):
             yield _count(tokens(rows["text"])[0], "word")
 
     return documents.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -88,7 +88,7 @@ def count_pairs(documents: DataFrame, common) -> DataFrame:
     """How often one numbered word follows another: ``pair``, their code, and ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in pieces(batches, chars=8_000_000):
+        for rows in pieces(batches, chars=4_000_000):
             at = common.value.find(tokens(rows["text"])[0])
             # The first token of a text follows an end, as the token before it does here.
             before = np.r_[common.value.find(np.array([END])), at[:-1]]
