@@ -10,9 +10,10 @@ ones always meet. A document that fills too few segments is also indexed by the
 neighbourhood of each, its contents with any one shingle left out, which counts
 for two differences.
 
-Documents that meet in a segment are compared exactly, as sets of 64-bit hashes.
 Each segment's documents gather around the one with the smallest id, and a group
-around one document is compared in blocks of bounded size.
+around one document is compared in blocks of bounded size: first by small
+sketches, which rule out most pairs for certain, then exactly, as sets of 64-bit
+hashes. Only the texts that are left for the second step are moved.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daycast.llm.bit_table import bit_table, in_table
@@ -35,8 +36,10 @@ FREQUENT = 0.001
 SEGMENTS = 0.36
 #: Characters of text that one task compares with as many others.
 BLOCK_CHARS = 8_000_000
+#: Sketches that one task compares with as many others.
+BLOCK_SKETCHES = 5000
 #: 64-bit words of the sketches that bound how much two sets differ.
-SKETCH = 8
+SKETCH = 32
 
 
 def similar(r: int, s: int, shared: int) -> bool:
@@ -111,8 +114,9 @@ def _indexer(frequent) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
             for doc_id, s in zip(rows["doc_id"], shingle_sets(rows["text"]), strict=True):
                 key = mix(s + np.arange(len(s), dtype=np.uint64))
                 twin = first.setdefault(np.array([key.sum(), np.bitwise_xor.reduce(key)]).tobytes(), doc_id) if len(s) else doc_id
-                out.append((doc_id, len(s), twin, index_entries(s, frequent.value) if twin == doc_id else None))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "twin", "entries"])
+                alone = twin != doc_id or not len(s)
+                out.append((doc_id, len(s), twin, None if alone else sketches([s]).tobytes(), None if alone else index_entries(s, frequent.value)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "twin", "sketch", "entries"])
 
     return index
 
@@ -129,6 +133,12 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def may_link(size: np.ndarray, bits: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Those of the others that sizes and sketches don't rule out as similar to set ``i``."""
+    others = others[(others != i) & (4 * np.minimum(size[others], size[i]) >= 3 * np.maximum(size[others], size[i]))]
+    return others[7 * np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64) <= size[others] + size[i]]
+
+
 def group_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each set, the smallest one that it reaches by links between ``left`` and ``right``.
 
@@ -137,20 +147,41 @@ def group_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     size, bits = np.array([len(s) for s in sets]), sketches(sets)
     root = np.arange(len(sets))
     for i in left:
-        may = right[(root[right] != root[i]) & (4 * np.minimum(size[right], size[i]) >= 3 * np.maximum(size[right], size[i]))]
-        may = may[7 * np.bitwise_count(bits[may] ^ bits[i]).sum(axis=1, dtype=np.int64) <= size[may] + size[i]]
-        for j in may:
+        for j in may_link(size, bits, i, right[root[right] != root[i]]):
             if root[i] != root[j] and similar(size[i], size[j], len(np.intersect1d(sets[i], sets[j], assume_unique=True))):
                 low, high = sorted((root[i], root[j]))
                 root[root == high] = low
     return root
 
 
+def _block_pairs(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Deal the members around each ``hub`` to blocks of about ``limit`` weight, and each block to all pairs that it is in."""
+    blocks = members.groupBy("hub").agg(F.ceil(F.sum(weight) / limit).alias("blocks"))
+    dealt = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return pairs.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")).drop("blocks", "with")
+
+
+def _sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    block = rows["block"].to_numpy()
+    return np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
+
+
+def _promising(rows: pd.DataFrame) -> pd.DataFrame:
+    """The members that sketches leave a partner."""
+    left, right = _sides(rows)
+    size, bits = rows["n_shingles"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), SKETCH)
+    stays = np.zeros(len(rows), bool)
+    for i in left:
+        partners = may_link(size, bits, i, right)
+        stays[partners] = True
+        stays[i] |= len(partners) > 0
+    return rows.loc[stays, ["doc_id", "hub"]]
+
+
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("doc_id", kind="stable")
-    block = rows["block"].to_numpy()
-    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-    root = group_links(shingle_sets(rows["text"]), np.flatnonzero(block == low), np.flatnonzero(block == high))
+    root = group_links(shingle_sets(rows["text"]), *_sides(rows))
     ids = rows["doc_id"].to_numpy()
     linked = root != np.arange(len(rows))
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
@@ -168,20 +199,16 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = documents.select("doc_id", "text")
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
-    indexed = texts.mapInPandas(_indexer(frequent), "doc_id long, n_shingles long, twin long, entries array<long>").checkpoint()
+    indexed = texts.mapInPandas(_indexer(frequent), "doc_id long, n_shingles long, twin long, sketch binary, entries array<long>").checkpoint()
     # A running minimum needs no memory, however many documents share an entry.
     running = Window.partitionBy("entry").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entries = indexed.select("doc_id", F.explode("entries").alias("entry"))
     around = entries.select("doc_id", F.first("doc_id").over(running).alias("hub")).where("doc_id != hub").distinct().checkpoint()
     members = around.unionByName(around.select(F.col("hub").alias("doc_id"), "hub").distinct())
-    wanted = bit_table(members.select("doc_id"))
-    held = texts.where(F.length("text") > 0).where(in_table("doc_id", wanted)).distinct()
-    sized = held.join(members, "doc_id")
-    blocks = members.join(held.select("doc_id", F.length("text").alias("chars")), "doc_id").groupBy("hub").agg(F.ceil(F.sum("chars") / BLOCK_CHARS).alias("blocks"))
-    dealt = sized.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pairs = pairs.select("hub", "doc_id", "text", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    links = pairs.groupBy("hub", "low", "high").applyInPandas(_compare, "a long, b long")
+    sketched = members.join(indexed.where("sketch is not null").select("doc_id", "n_shingles", "sketch"), "doc_id")
+    promising = _block_pairs(sketched, F.lit(1), BLOCK_SKETCHES).groupBy("hub", "low", "high").applyInPandas(_promising, "doc_id long, hub long").distinct().checkpoint()
+    held = texts.where(F.length("text") > 0).where(in_table("doc_id", bit_table(promising.select("doc_id")))).distinct()
+    links = _block_pairs(held.join(promising, "doc_id"), F.length("text"), BLOCK_CHARS).groupBy("hub", "low", "high").applyInPandas(_compare, "a long, b long")
     twins = indexed.where("twin != doc_id").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     groups = connected_components(links.unionByName(twins)).withColumnRenamed("node", "doc_id")
     return indexed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
