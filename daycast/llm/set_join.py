@@ -46,25 +46,27 @@ def similar(r: int, s: int, shared: int) -> bool:
     return 4 * shared >= 3 * (r + s - shared)
 
 
-def _segments(shingles: np.ndarray, frequent: np.ndarray, band: int, differences: int) -> np.ndarray:
+def _cheapest(contents: np.ndarray, rare: np.ndarray, number: int) -> np.ndarray:
+    """The first entries in an order that all documents share: the most rare shingles first, then by hash."""
+    order = ((255 - np.minimum(rare, 255)).astype(np.uint64) << np.uint64(56)) | (contents >> np.uint64(8))
+    return contents[np.argpartition(order, number - 1)[:number]] if number < len(order) else contents
+
+
+def _segments(value: np.ndarray, rare: np.ndarray, band: int, differences: int) -> np.ndarray:
     """The contents of segments by which a set is indexed among those of a size band."""
     tag = np.uint64(band)
-    value = mix(shingles)
     if band < 5:  # small sets: each shingle is a segment
-        rare = ~np.isin(shingles, frequent)
-        return mix(value + tag)[np.lexsort((value, ~rare))[: differences + 1]]
-    segment = mix(value + np.uint64(1)) % np.uint64(np.ceil(SEGMENTS * 2 ** (band + 1)))
-    order = np.argsort(segment, kind="stable")
+        return _cheapest(mix(value + tag), rare, differences + 1)
+    segment = (value >> np.uint64(32)) % np.uint64(np.ceil(SEGMENTS * 2 ** (band + 1)))
+    order = np.argsort(segment.astype(np.uint32), kind="stable")
     segment, value = segment[order], value[order]
     start = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-    size = np.diff(np.r_[start, len(value)])
     whole = np.add.reduceat(value, start)
     contents = mix(whole + tag)
     if len(start) > differences:
-        rare = np.add.reduceat((~np.isin(shingles, frequent))[order].astype(np.int64), start)
-        return contents[np.lexsort((contents, -rare))[: differences + 1]]
-    several = np.repeat(size > 1, size)
-    without = mix((np.repeat(whole, size) - value)[several] + tag)
+        return _cheapest(contents, np.add.reduceat(rare[order], start), differences + 1)
+    size = np.diff(np.r_[start, len(value)])
+    without = mix((np.repeat(whole, size) - value)[np.repeat(size > 1, size)] + tag)
     found = [contents, without]
     if len(start) + (size > 1).sum() <= differences:
         found.append(mix(value + tag))
@@ -78,10 +80,16 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     band = n.bit_length() - 1
     largest, end = 4 * n // 3, 2 ** (band + 1)
-    found = [_segments(shingles, frequent, band, (n + min(largest, end - 1)) // 7)]
+    value, rare = mix(shingles), (~_members(shingles, frequent)).astype(np.int64)
+    found = [_segments(value, rare, band, (n + min(largest, end - 1)) // 7)]
     if largest >= end:
-        found.append(_segments(shingles, frequent, band + 1, (n + largest) // 7))
-    return np.unique(np.concatenate(found)).view(np.int64)
+        found.append(_segments(value, rare, band + 1, (n + largest) // 7))
+    return np.concatenate(found).view(np.int64)
+
+
+def _members(values: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted array."""
+    return of[np.minimum(np.searchsorted(of, values), len(of) - 1)] == values if len(of) else np.zeros(len(values), bool)
 
 
 def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +144,9 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 def may_link(size: np.ndarray, bits: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
     """Those of the others that sizes and sketches don't rule out as similar to set ``i``."""
     others = others[(others != i) & (4 * np.minimum(size[others], size[i]) >= 3 * np.maximum(size[others], size[i]))]
-    return others[7 * np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64) <= size[others] + size[i]]
+    for part in (slice(0, 4), slice(0, SKETCH)):  # a few words settle most
+        others = others[7 * np.bitwise_count(bits[others, part] ^ bits[i, part]).sum(axis=1, dtype=np.int64) <= size[others] + size[i]]
+    return others
 
 
 def group_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -148,7 +158,7 @@ def group_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     root = np.arange(len(sets))
     for i in left:
         for j in may_link(size, bits, i, right[root[right] != root[i]]):
-            if root[i] != root[j] and similar(size[i], size[j], len(np.intersect1d(sets[i], sets[j], assume_unique=True))):
+            if root[i] != root[j] and similar(size[i], size[j], np.count_nonzero(_members(sets[i], sets[j]))):
                 low, high = sorted((root[i], root[j]))
                 root[root == high] = low
     return root
@@ -173,7 +183,7 @@ def _promising(rows: pd.DataFrame) -> pd.DataFrame:
     size, bits = rows["n_shingles"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), SKETCH)
     stays = np.zeros(len(rows), bool)
     for i in left:
-        partners = may_link(size, bits, i, right)
+        partners = may_link(size, bits, i, right[~stays[right]] if stays[i] else right)
         stays[partners] = True
         stays[i] |= len(partners) > 0
     return rows.loc[stays, ["doc_id", "hub"]]
