@@ -46,6 +46,15 @@ class WordEncoder:
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word(self, word: bytes) -> bytes:
+        """The ids of a lower-case word. Plain letters need no normalising or splitting, nor do marks after them."""
+        letters = word.rstrip(b".,;:!?")
+        if not (letters.isalpha() and letters.isascii()):
+            return self._ids(word.decode())
+        if letters != word:
+            return (self.known.get(letters) or self._word(letters)) + self._ids(word[len(letters) :].decode())
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         out = []
@@ -57,7 +66,7 @@ class WordEncoder:
             else:
                 words = text.encode("utf-8", "replace").lower().split()
                 known = self.known
-                new = {w: self._ids(w.decode()) for w in {*words} if w not in known}
+                new = {w: self._word(w) for w in {*words} if w not in known}
                 if new and len(known) < KEPT_WORDS:
                     known.update(new)
                     new = {}
