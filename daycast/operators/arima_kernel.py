@@ -174,7 +174,7 @@ def _valid(beta, p, q, with_c):
     return roots_ok(phi, False) & roots_ok(theta, True) & np.isfinite(beta).all(axis=1)
 
 
-def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 12):
+def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 60):
     """Coefficients ``(S, k)`` = ``[c,] φ..., θ...`` minimising CSS per row."""
     W = np.asarray(W, dtype=np.float64)
     S, N = W.shape
@@ -258,9 +258,15 @@ def evaluate(W: np.ndarray, beta: np.ndarray, p: int, q: int, with_c: bool):
     return css, m, ll, aic(ll, p + q + (1 if with_c else 0))
 
 
-def candidate_orders(limit: int):
-    """``(p, q)`` with ``p, q ≤ limit`` and ``p + q ≤ limit``, fewest terms first."""
-    return [(p, total - p) for total in range(limit + 1) for p in range(total + 1)]
+def candidate_orders(limit: int, values: int):
+    """``(p, q)`` with ``p, q ≤ limit``, fewest terms first.
+
+    Orders are left out where ``values`` are too few to estimate them: the
+    regression that starts the search needs more rows than coefficients.
+    """
+    orders = [(p, total - p) for total in range(2 * limit + 1) for p in range(total + 1) if max(p, total - p) <= limit]
+    long_p = {o: min(max(sum(o) + 2, 8), max(1, (values - 1) // 4)) for o in orders}
+    return [(p, q) for p, q in orders if p + q == 0 or values - max(long_p[p, q], p) - q > 2 * (p + q + 1)]
 
 
 def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):
@@ -294,13 +300,13 @@ def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):
         R, N = W.shape
         with_c = d <= 1
         constant = W.max(axis=1) == W.min(axis=1)
-        limit = max(0, min(max_order, (N - 2) // 10))
-        common = limit
+        orders = candidate_orders(max_order, N)
+        common = max(p for p, _ in orders)
         best_sel = np.full(R, np.inf)
         best = [None] * R
         base_beta = fit_arma(W, 0, 0, with_c)
         _, _, _, base_aic = evaluate(W, base_beta, 0, 0, with_c)
-        for p, q in candidate_orders(limit):
+        for p, q in orders:
             beta = base_beta if (p, q) == (0, 0) else fit_arma(W, p, q, with_c)
             valid = _valid(beta, p, q, with_c)
             c, phi, theta = _split(beta, p, q, with_c)

@@ -219,7 +219,7 @@ def grid_search(Y, p: int, multiplicative: bool, axis=GRID_AXIS, chunk_cells: in
     S = Y.shape[0]
     best_p = np.empty((S, 3))
     best_s = np.empty(S)
-    step = max(1, chunk_cells // C)
+    step = max(1, chunk_cells // (C * max(1, p // 7)))
     for lo in range(0, S, step):
         hi = min(S, lo + step)
         sub_init = tuple(x[lo:hi] for x in init)
@@ -243,12 +243,11 @@ def fit(
     multiplicative: bool,
     start=START,
     max_evals: int = 30000,
-    tol: float = 1e-4,
+    tol: float = 1e-6,
     first_step: float = 0.05,
     max_step: float = 0.2,
     scales=(1.0,),
-    patience: int = 10,
-    min_gain: float = 1e-9,
+    chunk_cells: int = 1 << 20,
 ):
     """Smoothing parameters in ``[0, 1]³`` minimising SSE, per series.
 
@@ -258,14 +257,19 @@ def fit(
     clipped to the bounds. A better neighbour becomes the
     new centre and the step grows to twice the scale that found it; when no
     neighbour is better the step drops below the smallest scale tried. The
-    search stops when the step is below ``tol``, when ``patience`` rounds
-    together improve the SSE by less than ``min_gain`` (relative), or when
-    ``max_evals`` SSE evaluations are spent, so the result is never worse than the start
-    point or the grid optimum. On daily sales-like series a step tolerance
-    of 1e-4 ends within a few millionths (relative SSE) of a 1e-6 search at
-    a fraction of the rounds.
+    search stops when the step is below ``tol`` or when ``max_evals`` SSE
+    evaluations are spent, so the result is never worse than the start point
+    or the grid optimum. Series are searched in chunks whose state, a season
+    per candidate, takes at most about ``60 * chunk_cells`` bytes.
     Returns ``params (S, 3)``, ``sse (S,)`` and evaluations used.
     """
+    rows_at_once = max(1, chunk_cells // (len(_STENCIL) * len(scales) * max(1, p // 7)))
+    if len(Y) > rows_at_once:
+        parts = [
+            fit(Y[lo : lo + rows_at_once], p, multiplicative, start, max_evals, tol, first_step, max_step, scales, chunk_cells)
+            for lo in range(0, len(Y), rows_at_once)
+        ]
+        return np.concatenate([x[0] for x in parts]), np.concatenate([x[1] for x in parts]), max(x[2] for x in parts)
     Y, init = _prepare(Y, p, multiplicative)
     S = Y.shape[0]
     gp, gs = grid_search(Y, p, multiplicative)
@@ -281,8 +285,6 @@ def fit(
     per_round = len(moves)
     step = np.full(S, first_step)
     active = np.ones(S, dtype=bool)
-    checkpoint = _rank_sse(best).copy()
-    rounds = 0
     while active.any() and evals + per_round <= max_evals:
         rows = np.nonzero(active)[0]
         cand = np.clip(center[rows, None, :] + step[rows, None, None] * moves[None, :, :], 0.0, 1.0)
@@ -300,11 +302,4 @@ def fit(
         stay = rows[~better]
         step[stay] = step[stay] * scales.min() / 2.0
         active = step >= tol
-        rounds += 1
-        if rounds % patience == 0:
-            now = _rank_sse(best)
-            with np.errstate(all="ignore"):
-                gain = np.where(np.isfinite(checkpoint), (checkpoint - now) / np.maximum(np.abs(checkpoint), 1e-300), np.inf)
-            active &= gain >= min_gain
-            checkpoint = now.copy()
     return center, best, evals

@@ -165,7 +165,7 @@ def hierarchy_coherence(spark: SparkSession, data_dir: str, params=FIXED) -> Dat
     """Forecast of the total next to the sum of the per-key forecasts, per step.
 
     Both series come from the same current lines: the total relabels every
-    line with one key.
+    line with one key. Steps that only one of them can forecast are left out.
     """
     cal = standard_calendar()
     obs = observations(spark, data_dir, within=cal)
@@ -177,7 +177,7 @@ def hierarchy_coherence(spark: SparkSession, data_dir: str, params=FIXED) -> Dat
     ).select("step", F.col("forecast").alias("total"))
     per_key = HW.forecasts(HW.fit_models(key_packed, KEYS, "additive", PERIOD, params, HORIZON, partitions=False), KEYS)
     summed = per_key.groupBy("step").agg(F.sum("forecast").alias("sum_of_keys"))
-    out = total.join(summed, "step", "full_outer")
+    out = total.join(summed, "step")
     return out.select(
         "step", cal.future_day(F.col("step")).alias("day"), "total", "sum_of_keys",
         (F.col("total") - F.col("sum_of_keys")).alias("gap"),

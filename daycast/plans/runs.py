@@ -112,39 +112,52 @@ def request_by_id(spark: SparkSession, data_dir: str, run_id: int) -> dict:
     raise ValueError(f"forecast run {run_id} is missing or refused")
 
 
+#: Columns of the stored run table; those of the other model or kind of row are null.
+RUN_TABLE = {
+    "run_id": "bigint", "key": "string", "step": "int", "day": "date", "forecast": "double", "status": "string",
+    "alpha": "double", "beta": "double", "gamma": "double", "sse": "double",
+    "level": "double", "trend": "double", "season": "array<double>",
+    "p": "int", "d": "int", "q": "int", "intercept": "double", "ar": "array<double>", "ma": "array<double>",
+    "log_likelihood": "double", "aic": "double",
+}
+
+
 def write_run(spark: SparkSession, data_dir: str, run_id: int, table_dir: str) -> None:
     """Store one run's forecasts and model diagnostics, replacing earlier attempts.
 
-    Each table is keyed by run: a new attempt is committed as the run's
-    latest version in one step, so readers see the old rows or the new ones,
-    and other runs are untouched. The model is fitted once for both tables.
+    Both kinds of rows lie in one table keyed by run, told apart by ``rows``,
+    so a single commit makes a new attempt the run's latest version: readers
+    see the old pair or the new one, and other runs are untouched. The model is
+    fitted once for both.
     """
     req = request_by_id(spark, data_dir, run_id)
-    obs = S.bind_observations(
-        current_lines(read_table(spark, data_dir, "declarations")), "acpt_date", "price", KEYS
-    )
-    fc, table = run_forecasts(obs, req)
+    # Only the lines of the run's own window are read and deduplicated.
+    within = Calendar.daily(req["window_start"].date(), req["window_end"].date())
+    fc, table = run_forecasts(observations(spark, data_dir, within=within), req)
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    rid = F.lit(int(run_id)).cast("long").alias("run_id")
     if req["model"] == "holtwinters":
-        cal = Calendar.daily(req["window_start"].date(), req["window_end"].date())
-        out = HW.forecasts(table, KEYS, cal.future_day, extra=["alpha", "beta", "gamma", "sse"])
-        forecasts = out.select(rid, "key", "step", "day", "forecast", "alpha", "beta", "gamma", "sse")
-        diagnostics = table.select(rid, "key", "status", "alpha", "beta", "gamma", "sse", "level", "trend", "season")
-    else:
-        forecasts = fc
-        diagnostics = table.select(rid, "key", "status", "p", "d", "q", "intercept", "ar", "ma", "log_likelihood", "aic")
-    write_version(forecasts, f"{table_dir}/forecasts", part=str(run_id))
-    write_version(diagnostics, f"{table_dir}/diagnostics", part=str(run_id))
+        fc = HW.forecasts(table, KEYS, within.future_day, extra=["alpha", "beta", "gamma", "sse"])
+
+    def rows(df: DataFrame, kind: str) -> DataFrame:
+        known = df.withColumn("run_id", F.lit(int(run_id)))
+        columns = [(F.col(c) if c in known.columns else F.lit(None)).cast(t).alias(c) for c, t in RUN_TABLE.items()]
+        return known.select(F.lit(kind).alias("rows"), *columns)
+
+    both = rows(fc, "forecasts").unionByName(rows(table.drop("forecast"), "diagnostics"))
+    write_version(both, f"{table_dir}/runs", part=str(run_id), partition_by=["rows"])
     table.unpersist()
 
 
+def stored_run(spark: SparkSession, table_dir: str, kind: str) -> DataFrame:
+    """The stored ``forecasts`` or ``diagnostics`` of all runs."""
+    return read_latest(spark, f"{table_dir}/runs").where(F.col("rows") == kind).select(*RUN_TABLE)
+
+
 def forecast_table_write(spark: SparkSession, data_dir: str, table_dir: str | None = None, run_id: int = 1001) -> DataFrame:
-    """Write run ``run_id`` to the run-keyed tables and return its stored rows."""
+    """Write run ``run_id`` to the run-keyed table and return its stored forecasts."""
     table_dir = table_dir or new_job_dir(spark, "forecast-tables")
     write_run(spark, data_dir, run_id, table_dir)
-    stored = read_latest(spark, f"{table_dir}/forecasts")
-    return stored.where(F.col("run_id") == F.lit(run_id)).select(
+    return stored_run(spark, table_dir, "forecasts").where(F.col("run_id") == F.lit(run_id)).select(
         "run_id", "key", "step", "day", "forecast", "alpha", "beta", "gamma", "sse"
     )
 

@@ -43,7 +43,8 @@ def model_partitions(spark: SparkSession) -> int:
     """How many tasks to spread per-key model fitting over.
 
     Fitting is CPU-bound per key while its input is small, so it is spread by
-    the cluster's cores rather than by input bytes: one task per core. The
+    the cluster's cores rather than by input bytes: one task per core or
+    shuffle partition, whichever are more. The
     kernels score a whole task's keys together, so a task's cost is a fixed
     part (loops over time) plus a small part per key, and fuller tasks are
     cheaper per key. ``daycast.model.partitions`` overrides the count.
@@ -51,4 +52,5 @@ def model_partitions(spark: SparkSession) -> int:
     conf = spark.conf.get("daycast.model.partitions", None)
     if conf:
         return int(conf)
-    return max(spark.sparkContext.defaultParallelism, 1)
+    # A cluster that grows on demand may have few cores yet when a job is planned.
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 1)

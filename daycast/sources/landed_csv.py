@@ -24,13 +24,14 @@ PRICE_FIELD = "DCLR_USD_PRC"
 
 # A field separator: a comma followed by an even number of double quotes up
 # to the end of the line, i.e. a comma outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# Possessive, so that long quoted fields need no stack.
+_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 _DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -40,7 +41,7 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(x: Column) -> Column:
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = F.regexp_extract(x, r'^"(.*)"$', 1)
+    inner = F.substring(x, F.lit(2), F.length(x) - 2)
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(x)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 _COMMIT = T.StructType(
@@ -72,8 +73,10 @@ def committed_parts(spark: SparkSession, table_dir: str) -> set[str]:
     """Names of parts with a committed version (a small list, one per part)."""
     try:
         rows = commits(spark, table_dir).select("part").collect()
-    except Exception:  # no commit log yet
-        return set()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()  # no commit log yet
     return {r["part"] for r in rows}
 
 

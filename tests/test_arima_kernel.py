@@ -83,3 +83,17 @@ def test_recovers_ar1():
         y[0, t] = 1 + 0.7 * y[0, t - 1] + e[t]
     beta = A.fit_arma(y, 1, 0, True)
     assert abs(beta[0, 1] - 0.7) < 0.05
+
+
+def test_every_order_in_range_is_tried():
+    orders = A.candidate_orders(5, 180)
+    assert set(orders) == {(p, q) for p in range(6) for q in range(6)} and orders[0] == (0, 0)
+    assert A.candidate_orders(5, 4) == [(0, 0)]
+    assert (1, 1) in A.candidate_orders(5, 30)
+
+
+def test_short_series_still_get_a_model():
+    rng = np.random.default_rng(4)
+    for n in (3, 5, 9, 14, 30):
+        fits = A.auto_fit(rng.normal(size=(3, n)).cumsum(axis=1) + 50)
+        assert all(f["p"] <= 5 and f["q"] <= 5 for f in fits)

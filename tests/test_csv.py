@@ -33,3 +33,24 @@ def test_scan_and_quarantine(spark):
     assert got[("b.csv", 3)].key == 'say "hi"' and got[("b.csv", 3)].price == float("inf")
     bad = {(r.file_name, r.line_no): r.reason for r in landed_csv.quarantine(lines).collect()}
     assert bad == {("a.csv", 6): "field_count", ("a.csv", 9): "field_count", ("a.csv", 7): "bad_time", ("a.csv", 8): "bad_time"}
+
+
+def test_unusual_lines(spark):
+    # Made-up lines: a very long quoted field, a leap second, a line break inside a key, two carriage returns.
+    long_key = "".join('""x' for _ in range(25_000))
+    rows = [
+        ("c.csv", 1, "ACPT_DATE,key,DCLR_USD_PRC"),
+        ("c.csv", 2, f'2018-01-02,"{long_key}",1'),
+        ("c.csv", 3, "2018-01-02 10:59:60,a,1"),
+        ("c.csv", 4, '2018-01-02,"a\rb\u2028c",1'),
+        ("c.csv", 5, "2018-01-02,a,1\r\r"),
+        ("c.csv", 6, "1,2018-01-02,k\r\r"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in landed_csv.scan(lines).collect()}
+    assert got[2].key == '"x' * 25_000 and got[2].price == 1
+    assert got[3].acpt_date is None
+    assert got[4].key == "a\rb\u2028c"
+    fields = {r.line_no: r.f for r in lines.select("line_no", landed_csv.split_fields(landed_csv._strip_cr(lines.line)).alias("f")).collect()}
+    assert fields[6] == ["1", "2018-01-02", "k\r"]
+    assert {r.line_no: r.reason for r in landed_csv.quarantine(lines).collect()}[3] == "bad_time"

@@ -87,3 +87,24 @@ def test_grid_ties_go_to_smallest():
     Y = np.full((1, 28), 5.0)
     P, s = K.grid_search(Y, 7, False)
     assert list(P[0]) == [0.1, 0.1, 0.1] and s[0] == 0
+
+
+def test_search_in_chunks_and_long_periods_stays_small():
+    import tracemalloc
+
+    rng = np.random.default_rng(6)
+    Y = 100 + rng.normal(size=(6, 800)) + 10 * np.sin(np.arange(800) * 2 * np.pi / 365)
+    tracemalloc.start()
+    params, sse, _ = K.fit(Y, 365, False, max_evals=900, chunk_cells=1 << 16)
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+    one, alone, _ = K.fit(Y[4:5], 365, False, max_evals=900)
+    assert np.allclose(params[4], one[0]) and np.isclose(sse[4], alone[0])
+
+
+def test_finer_search_gains_next_to_nothing():
+    rng = np.random.default_rng(7)
+    Y = 100 + rng.normal(size=(8, 120)).cumsum(axis=1) + 5 * np.tile(rng.normal(size=7), 18)[:120]
+    _, sse, _ = K.fit(Y, 7, False)
+    _, finer, _ = K.fit(Y, 7, False, tol=1e-8)
+    assert (sse <= finer * (1 + 1e-6)).all()

@@ -53,8 +53,8 @@ def test_forecast_shapes(spark, sf0001):
 def test_hierarchy_gap(spark, sf0001):
     out = holt_winters.hierarchy_coherence(spark, sf0001).toPandas()
     assert len(out) == 31
-    ok = out.dropna()
-    assert np.allclose(ok.gap, ok.total - ok.sum_of_keys)
+    assert out.notna().all(axis=None)
+    assert np.allclose(out.gap, out.total - out.sum_of_keys)
 
 
 def test_fixed_arima_against_kernel(spark, sf0001):

@@ -60,14 +60,31 @@ def test_run_table_rewrite_keeps_one_row_per_step(spark, sf0001):
     runs.write_run(spark, sf0001, 1001, table)
     runs.write_run(spark, sf0001, 1004, table)
     runs.write_run(spark, sf0001, 1001, table)
-    stored = read_latest(spark, f"{table}/forecasts")
+    stored = runs.stored_run(spark, table, "forecasts")
     counts = stored.groupBy("run_id", "key", "step").count()
     assert counts.where("count > 1").count() == 0
     assert {r[0] for r in stored.select("run_id").distinct().collect()} == {1001, 1004}
-    diag = read_latest(spark, f"{table}/diagnostics")
+    diag = runs.stored_run(spark, table, "diagnostics")
     assert diag.groupBy("run_id", "key").count().where("count > 1").count() == 0
 
 
+def test_both_model_kinds_share_the_run_table(spark, sf0001, monkeypatch):
+    table = _fresh(spark, "kinds")
+    written = runs.forecast_table_write(spark, sf0001, table, run_id=1003)
+    before = _rows(written, ["key", "step", "forecast"])
+    assert before and written.where("alpha is not null").count() == 0
+    runs.write_run(spark, sf0001, 1001, table)
+    diagnostics = runs.stored_run(spark, table, "diagnostics").where("status = 'ok'")
+    assert diagnostics.where("run_id = 1003 and (p is null or alpha is not null)").count() == 0
+    assert diagnostics.where("run_id = 1001 and (p is not null or alpha is null)").count() == 0
+    # A writer that stops before its commit leaves the old forecasts and diagnostics.
+    monkeypatch.setattr(runs, "write_version", lambda df, *_, **__: df.count() and (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        runs.write_run(spark, sf0001, 1003, table)
+    stored = runs.stored_run(spark, table, "forecasts").where("run_id = 1003")
+    assert _rows(stored, ["key", "step", "forecast"]) == before
+
+
 def test_resume_after_stop_equals_uninterrupted(spark, sf0001):
     state = _fresh(spark, "resume")
     with pytest.raises(runs.Stopped):
