@@ -231,8 +231,12 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Weig
     there is nothing to tell apart, and every text scores 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    texts = documents.where(F.length("text") > 0).select("doc_id", "text").join(known, "doc_id")
-    rows = [r for label in (0, 1) for r in texts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).collect()]
+    # Only ids are ordered; the texts of those chosen, 2 * sample at most, are fetched afterwards.
+    ids = documents.where(F.length("text") > 0).select("doc_id").join(known, "doc_id").distinct()
+    chosen = [r for label in (0, 1) for r in ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()]
+    drawn = F.broadcast(documents.sparkSession.createDataFrame(chosen, "doc_id long, toxic int"))
+    rows = documents.where(F.length("text") > 0).select("doc_id", "text").join(drawn, "doc_id").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.text))
     if len({r.toxic for r in rows}) < 2:
         return {}
     return train([r.text for r in rows], np.array([r.toxic for r in rows]))
