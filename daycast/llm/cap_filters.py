@@ -26,9 +26,13 @@ from daycast.llm.components import connected_components
 from daycast.session import ensure_checkpoint_dir
 
 #: Caps in which a vector lies, on average.
-CAPS = 32
-#: Vectors of a block; a task compares two blocks at most.
+CAPS = 24
+#: Vectors in a cap, on average.
+CAP_SIZE = 64
+#: Vectors of a block; larger caps are compared by pairs of blocks.
 BLOCK = 1000
+#: Entries of smaller caps that are compared in one call.
+PACK = 20_000
 
 
 def codebook(size: int, width: int, seed: int) -> np.ndarray:
@@ -54,23 +58,33 @@ def caps(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, least: floa
         yield np.unique(np.concatenate([*found, [np.argmax(x) * len(second) + o[0]]])).astype(np.int64)
 
 
-def _first_shared(one: np.ndarray, other: np.ndarray) -> int:
-    return np.intersect1d(one, other, assume_unique=True)[0]
+def _shares_earlier(lists: list[np.ndarray], i: np.ndarray, j: np.ndarray, cap: int) -> np.ndarray:
+    """Which pairs of rows share a cap before ``cap``."""
+    width = max(len(c) for c in lists)
+    table = np.full((len(lists), width), -1)
+    for row, c in zip(table, lists, strict=True):
+        row[: len(c)] = c
+    earlier = (table >= 0) & (table < cap)
+    one, other = np.where(earlier, table, -1), np.where(earlier, table, -2)
+    step = 1 + 10_000_000 // width**2
+    parts = [(one[i[a : a + step], :, None] == other[j[a : a + step], None, :]).any(axis=(1, 2)) for a in range(0, len(i), step)]
+    return np.concatenate([*parts, np.empty(0, bool)])
 
 
-def linked_pairs(rows: pd.DataFrame, cap: int, block: int, other: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose cosine is ``least`` or more and for which ``cap`` is the first that they share."""
-    x = np.stack(rows["unit"].to_numpy())
-    blocks, lists = rows["block"].to_numpy(), rows["caps"].to_numpy()
-    a, b = np.flatnonzero(blocks == block), np.flatnonzero(blocks == other)
+def linked_pairs(x: np.ndarray, lists: list[np.ndarray], blocks: np.ndarray, cap: int, low: int, high: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors from two blocks whose cosine is ``least`` or more and for which ``cap`` is the first that they share."""
+    a, b = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     i, j = np.nonzero(x[a] @ x[b].T >= least)
     i, j = a[i], b[j]
-    if block == other:
+    if low == high:
         i, j = i[i < j], j[i < j]
-    # Most pairs share the cap as the first in both lists; only the others need a look at all.
+    if not len(i):
+        return i, j
+    # The first caps of both settle most pairs; only the others need a look at all.
     head = np.array([c[0] for c in lists])
-    sure = (head[i] == cap) & (head[j] == cap)
-    mine = sure | np.fromiter((not s and _first_shared(lists[p], lists[q]) == cap for p, q, s in zip(i, j, sure, strict=True)), bool, len(i))
+    mine = (head[i] == cap) | (head[j] == cap)
+    rest = np.flatnonzero(~mine & (head[i] != head[j]))
+    mine[rest] = ~_shares_earlier(lists, i[rest], j[rest], cap)
     return i[mine], j[mine]
 
 
@@ -107,8 +121,8 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98, seed: int = 11)
     widest = classes.agg(F.max(F.size("v")), F.count("*")).first()
     width, total = widest[0] or 2, widest[1]
     half = max(width // 2, 1)
-    # As many directions as vectors keep the caps equally full at every size.
-    codes = max(16, math.isqrt(8 * total) + 1)
+    # The directions grow with the vectors, which keeps the caps equally full at every size.
+    codes = max(16, math.isqrt(CAPS * total // CAP_SIZE) + 1)
     books = spark.sparkContext.broadcast((codebook(codes, half, seed), codebook(codes, max(width - half, 1), seed + 1)))
     threshold = NormalDist(0, 1 / math.sqrt(width)).inv_cdf(1 - min(CAPS / codes**2, 0.5))
 
@@ -127,19 +141,29 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98, seed: int = 11)
     listed = classes.mapInPandas(decode, "node long, label long, copies long, size int, unit array<double>, caps array<long>").checkpoint()
     key = ["label", "size", "cap"]
     members = listed.withColumn("cap", F.explode("caps"))
-    full = members.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key, F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    dealt = members.join(full, key).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    large = listed.select("label", "size", F.explode("caps").alias("cap")).groupBy(*key).count().where(F.col("count") > BLOCK).select(*key, F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    dealt = members.join(large, key, "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("node"), "blocks"), F.lit(0)))
     # Block k meets the blocks from k on: a vector goes to every pair of blocks that has its own.
-    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
-
-    def compare(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        i, j = linked_pairs(rows, group[2], group[3], group[4], least)
-        copies, node = rows["copies"].to_numpy(), rows["node"].to_numpy()
+    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))).withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
+    # A pair of blocks is a group of its own; smaller caps share one, since each call has a cost.
+    place = F.xxhash64(*key)
+    packs = 1 + CAPS * total // PACK
+    packed = pairs.withColumn("pack", F.when(F.col("blocks").isNull(), F.pmod(place, F.lit(packs))).otherwise(place))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(key, kind="stable")
+        place = rows[key].to_numpy()
+        cuts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(axis=1), True])
+        copies, node, lists, blocks = rows["copies"].to_numpy(), rows["node"].to_numpy(), rows["caps"].to_numpy(), rows["block"].to_numpy()
+        x, low, high = np.stack(rows["unit"].to_numpy()), rows["low"].iloc[0], rows["high"].iloc[0]
+        several = np.flatnonzero(np.diff(cuts) > 1)
+        found = [np.add(linked_pairs(x[a:b], lists[a:b], blocks[a:b], place[a, 2], low, high, least), a) for a, b in zip(cuts[several], cuts[several + 1], strict=True)]
+        i, j = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
         links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
         hit = links > 0
         return pd.DataFrame({"node": node[hit], "links": links[hit].astype(np.int64), "other": node[_roots(len(rows), i, j)][hit]})
 
-    found = pairs.groupBy(*key, "low", "high").applyInPandas(compare, "node long, links long, other long").checkpoint()
+    found = packed.drop("blocks", "with").groupBy("pack", "low", "high").applyInPandas(compare, "node long, links long, other long").checkpoint()
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "other"))
     joined = classes.join(links, "node", "left").join(groups, "node", "left").select("label", "v", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
