@@ -38,6 +38,8 @@ SEGMENTS = 0.36
 BLOCK_CHARS = 8_000_000
 #: Sketches that one task compares with as many others.
 BLOCK_SKETCHES = 5000
+#: About as many characters of text stand behind each shingle; only the size of packs depends on it.
+CHARS_PER_SHINGLE = 7
 #: 64-bit words of the sketches that bound how much two sets differ.
 SKETCH = 32
 
@@ -164,34 +166,48 @@ def group_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     return root
 
 
-def _block_pairs(members: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Deal the members around each ``hub`` to blocks of about ``limit`` weight, and each block to all pairs that it is in."""
+def _block_pairs(members: DataFrame, weight: Column, limit: int, packs: int) -> DataFrame:
+    """Deal the members around each ``hub`` to blocks of about ``limit`` weight, and each block to all pairs that it is in.
+
+    A pair of blocks is a ``pack`` of its own. Hubs with a single block share
+    ``packs`` packs, since each call for a pack has a cost.
+    """
     blocks = members.groupBy("hub").agg(F.ceil(F.sum(weight) / limit).alias("blocks"))
     dealt = members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return pairs.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")).drop("blocks", "with")
+    placed = pairs.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
+    pack = F.when(F.col("blocks") > 1, F.xxhash64("hub")).otherwise(F.pmod(F.xxhash64("hub"), F.lit(packs)))
+    return placed.withColumn("pack", pack).drop("blocks", "with")
 
 
-def _sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    block = rows["block"].to_numpy()
-    return np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
+def _hubs(rows: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Per hub of a pack that is sorted by hub: its first row, the row after its last, and the two blocks to compare."""
+    hub, block, low, high = (rows[c].to_numpy() for c in ("hub", "block", "low", "high"))
+    cuts = np.flatnonzero(np.r_[True, hub[1:] != hub[:-1], True])
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield a, b, np.flatnonzero(block[a:b] == low[a]), np.flatnonzero(block[a:b] == high[a])
 
 
 def _promising(rows: pd.DataFrame) -> pd.DataFrame:
     """The members that sketches leave a partner."""
-    left, right = _sides(rows)
-    size, bits = rows["n_shingles"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), SKETCH)
-    stays = np.zeros(len(rows), bool)
-    for i in left:
-        partners = may_link(size, bits, i, right[~stays[right]] if stays[i] else right)
-        stays[partners] = True
-        stays[i] |= len(partners) > 0
-    return rows.loc[stays, ["doc_id", "hub"]]
+    rows = rows.sort_values("hub", kind="stable")
+    sizes, sketch = rows["n_shingles"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), SKETCH)
+    kept = np.zeros(len(rows), bool)
+    for a, b, left, right in _hubs(rows):
+        size, bits, stays = sizes[a:b], sketch[a:b], kept[a:b]
+        for i in left:
+            partners = may_link(size, bits, i, right[~stays[right]] if stays[i] else right)
+            stays[partners] = True
+            stays[i] |= len(partners) > 0
+    return rows.loc[kept, ["doc_id", "hub"]]
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("doc_id", kind="stable")
-    root = group_links(shingle_sets(rows["text"]), *_sides(rows))
+    rows = rows.sort_values(["hub", "doc_id"], kind="stable")
+    # A document may stand around several hubs of a pack.
+    place, texts = pd.factorize(rows["text"])
+    sets = shingle_sets(texts)
+    root = np.concatenate([a + group_links([sets[k] for k in place[a:b]], left, right) for a, b, left, right in _hubs(rows)])
     ids = rows["doc_id"].to_numpy()
     linked = root != np.arange(len(rows))
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
@@ -216,9 +232,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     around = entries.select("doc_id", F.first("doc_id").over(running).alias("hub")).where("doc_id != hub").distinct().checkpoint()
     members = around.unionByName(around.select(F.col("hub").alias("doc_id"), "hub").distinct())
     sketched = members.join(indexed.where("sketch is not null").select("doc_id", "n_shingles", "sketch"), "doc_id")
-    promising = _block_pairs(sketched, F.lit(1), BLOCK_SKETCHES).groupBy("hub", "low", "high").applyInPandas(_promising, "doc_id long, hub long").distinct().checkpoint()
+    packs = 1 + members.count() // BLOCK_SKETCHES
+    promising = _block_pairs(sketched, F.lit(1), BLOCK_SKETCHES, packs).groupBy("pack", "low", "high").applyInPandas(_promising, "doc_id long, hub long").distinct().checkpoint()
     held = texts.where(F.length("text") > 0).where(in_table("doc_id", bit_table(promising.select("doc_id")))).distinct()
-    links = _block_pairs(held.join(promising, "doc_id"), F.length("text"), BLOCK_CHARS).groupBy("hub", "low", "high").applyInPandas(_compare, "a long, b long")
+    # Half a block on average, for packs vary with the lengths of the texts.
+    copies = promising.join(indexed.select("doc_id", "n_shingles"), "doc_id").agg(F.sum("n_shingles")).first()[0] or 0
+    packs = 1 + copies * CHARS_PER_SHINGLE * 2 // BLOCK_CHARS
+    links = _block_pairs(held.join(promising, "doc_id"), F.length("text"), BLOCK_CHARS, packs).groupBy("pack", "low", "high").applyInPandas(_compare, "a long, b long")
     twins = indexed.where("twin != doc_id").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     groups = connected_components(links.unionByName(twins)).withColumnRenamed("node", "doc_id")
     return indexed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
