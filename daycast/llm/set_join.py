@@ -38,7 +38,7 @@ SEGMENTS = 0.36
 BLOCK_CHARS = 8_000_000
 #: Sketches that one task compares with as many others.
 BLOCK_SKETCHES = 5000
-#: About as many characters of text stand behind each shingle; only the size of packs depends on it.
+#: About as many characters of text stand behind each shingle; only the sizes of blocks and packs depend on it.
 CHARS_PER_SHINGLE = 7
 #: 64-bit words of the sketches that bound how much two sets differ.
 SKETCH = 32
@@ -234,11 +234,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     sketched = members.join(indexed.where("sketch is not null").select("doc_id", "n_shingles", "sketch"), "doc_id")
     packs = 1 + members.count() // BLOCK_SKETCHES
     promising = _block_pairs(sketched, F.lit(1), BLOCK_SKETCHES, packs).groupBy("pack", "low", "high").applyInPandas(_promising, "doc_id long, hub long").distinct().checkpoint()
-    held = texts.where(F.length("text") > 0).where(in_table("doc_id", bit_table(promising.select("doc_id")))).distinct()
+    # Blocks are dealt by ids and set sizes, so that texts move twice only: to their ids, and to their packs.
+    sized = promising.join(indexed.select("doc_id", "n_shingles").distinct(), "doc_id").checkpoint()
+    limit = BLOCK_CHARS // CHARS_PER_SHINGLE
     # Half a block on average, for packs vary with the lengths of the texts.
-    copies = promising.join(indexed.select("doc_id", "n_shingles"), "doc_id").agg(F.sum("n_shingles")).first()[0] or 0
-    packs = 1 + copies * CHARS_PER_SHINGLE * 2 // BLOCK_CHARS
-    links = _block_pairs(held.join(promising, "doc_id"), F.length("text"), BLOCK_CHARS, packs).groupBy("pack", "low", "high").applyInPandas(_compare, "a long, b long")
+    packs = 1 + 2 * (sized.agg(F.sum("n_shingles")).first()[0] or 0) // limit
+    placed = _block_pairs(sized, F.col("n_shingles"), limit, packs).drop("n_shingles")
+    held = texts.where(F.length("text") > 0).where(in_table("doc_id", bit_table(promising.select("doc_id")))).repartition("doc_id").distinct()
+    links = held.join(placed, "doc_id").groupBy("pack", "low", "high").applyInPandas(_compare, "a long, b long")
     twins = indexed.where("twin != doc_id").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     groups = connected_components(links.unionByName(twins)).withColumnRenamed("node", "doc_id")
     return indexed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
