@@ -70,6 +70,10 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
+#: Model status of a key that no longer has a line in the window.
+GONE = "gone"
+
+
 def _month(day):
     """First day of the month: the folder a day's rows are stored under."""
     return F.trunc(day, "MM")
@@ -205,10 +209,11 @@ class DeclarationStream:
         obs = daily.select("key", F.col("day").cast("timestamp_ntz").alias("ts"), F.col("sum_value").alias("value"))
         packed = prepared_packed(obs, cal, ["key"], self.model_type, self.period)
         table = HW.fit_models(packed, ["key"], self.model_type, self.period, self.params, self.horizon or 1, partitions=False)
-        out = table.select(
-            "key", "status", "alpha", "beta", "gamma", "level", "trend", "season", "forecast",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
+        out = table.select("key", "status", "alpha", "beta", "gamma", "level", "trend", "season", "forecast")
+        # Amendments can move every line of a key elsewhere; its earlier model no longer holds.
+        left = daily.select(F.col("key").alias("has_rows")).distinct()
+        gone = keys.join(left, F.col("key").eqNullSafe(F.col("has_rows")), "left_anti").withColumn("status", F.lit(GONE))
+        out = out.unionByName(gone, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_version(out, self.model_dir, part=str(batch_id))
 
     def start(self, rows: DataFrame, available_now: bool = True, query_name: str | None = None):
