@@ -7,11 +7,10 @@ exactly. A word's own probability is its count plus one over the sum of these,
 with one place for all unknown words. Every text is a run of words and an end,
 and the end of one text comes before the first word of the next.
 
-The counts are tables partitioned by word and by pair, as large as the corpus
-makes them. Pairs are counted between words that make up a share of
-``PAIR_SHARE`` of the corpus; other words back off with weight 1. Words and
-pairs above a share of the corpus are few, whatever its size, and are sent to
-every task, which leaves no frequent key to the join with the tables.
+Every pair of neighbouring words is counted. The counts are tables partitioned
+by word and by pair, as large as the corpus makes them. Words and pairs above a
+share of the corpus are few, whatever its size, and are sent to every task,
+which leaves no frequent key to the joins with the tables.
 """
 
 from __future__ import annotations
@@ -24,13 +23,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.text import find_words, mix, pieces
-from daycast.session import ensure_checkpoint_dir
+from daycast.llm.text import find_words, pieces
+from daycast.session import ensure_checkpoint_dir, new_job_dir
 
 #: Words and pairs that make up this share of the corpus are looked up in the task: a million each at most.
 COMMON_SHARE = 1e-6
-#: Words that make up this share can be in a counted pair.
-PAIR_SHARE = 3e-5
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Stands for the end of a text.
@@ -50,28 +47,28 @@ def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Common(NamedTuple):
-    """The frequent words, sorted by hash, with their counts and their number as part of a pair, or -1."""
+    """The frequent words, sorted by hash, with their counts. Their places number them."""
 
     words: np.ndarray
     counts: np.ndarray
-    numbers: np.ndarray
+
+    @property
+    def numbers(self) -> np.ndarray:
+        return np.arange(len(self.words))
 
     def find(self, token: np.ndarray) -> np.ndarray:
-        """The place of each token, or -1."""
+        """The number of each token, or -1."""
         at = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
         return np.where(self.words[at] == token, at, -1)
 
-    def pairs(self, before: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """A code for each pair of numbered words, or -1."""
-        numbers = np.r_[self.numbers, -1]
-        a, b = numbers[before], numbers[at]
-        return np.where((a >= 0) & (b >= 0), (a << 32) | b, -1)
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of word hashes, the same as that of ``pair_key``."""
+    return (first << np.uint64(21) | first >> np.uint64(43)) ^ second
 
 
-def _count(values: np.ndarray, name: str) -> pd.DataFrame:
-    values = np.sort(values)
-    start = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
-    return pd.DataFrame({name: values[start].view(np.int64), "n": np.diff(np.r_[start, len(values)])})
+def pair_key(first: str, second: str) -> Column:
+    return F.shiftleft(first, 21).bitwiseOR(F.shiftrightunsigned(first, 43)).bitwiseXOR(F.col(second))
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -79,23 +76,31 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches, chars=4_000_000):
-            yield _count(tokens(rows["text"])[0], "word")
+            words, n = np.unique(tokens(rows["text"])[0], return_counts=True)
+            yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
     return documents.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_pairs(documents: DataFrame, common) -> DataFrame:
-    """How often one numbered word follows another: ``pair``, their code, and ``n``."""
+    """How often one token follows another: ``first``, ``second``, whether each is rare, and ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in pieces(batches, chars=4_000_000):
-            at = common.value.find(tokens(rows["text"])[0])
-            # The first token of a text follows an end, as the token before it does here.
-            before = np.r_[common.value.find(np.array([END])), at[:-1]]
-            codes = common.value.pairs(before, at)
-            yield _count(codes[codes >= 0], "pair")
+        for rows in pieces(batches):
+            token, before, _ = tokens(rows["text"])
+            _, place, n = np.unique(pair_keys(before, token), return_index=True, return_counts=True)
+            first, second = before[place], token[place]
+            yield pd.DataFrame({"first": first.view(np.int64), "second": second.view(np.int64), "first_rare": common.value.find(first) < 0, "second_rare": common.value.find(second) < 0, "n": n})
+
+    counted = documents.select("text").mapInPandas(count, "first long, second long, first_rare boolean, second_rare boolean, n long")
+    return counted.groupBy("first", "second", "first_rare", "second_rare").agg(F.sum("n").alias("n"))
+
 
-    return documents.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+def _with_word(pairs: DataFrame, side: str, words: DataFrame, often: Column) -> DataFrame:
+    """Add what is known of the word on one side of each pair. Frequent words are sent to the pairs."""
+    rare = F.col(f"{side}_rare")
+    common = pairs.where(~rare).join(F.broadcast(words.where(often)), side)
+    return common.unionByName(pairs.where(rare).join(words.where(~often), side))
 
 
 def discounts(numbers: dict[int, int]) -> np.ndarray:
@@ -114,13 +119,13 @@ def discounts(numbers: dict[int, int]) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """What every task needs to know, and the tables for the rest."""
+    """What every task needs to know, and the table for the rest."""
 
     common: Common
     total: int  # tokens
     distinct: int
     backoff: np.ndarray  # log10 of the weight, by number
-    pairs: np.ndarray  # codes of the frequent pairs, sorted
+    pairs: np.ndarray  # codes of the frequent pairs, sorted: both numbers in 32 bits each
     gains: np.ndarray  # log10 of their probability over that of the second word alone
     rest: DataFrame  # key, base, gain: of the other words and pairs
 
@@ -131,38 +136,38 @@ def train(documents: DataFrame) -> Model:
     ensure_checkpoint_dir(spark)
     words = count_words(documents).checkpoint()
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    common = words.where((F.col("n") >= COMMON_SHARE * total) | (F.col("word") == int(END.view(np.int64)))).toPandas()
+    size, least, end = total + distinct + 1, COMMON_SHARE * total, int(END.view(np.int64))
+    often = lambda word, n: (F.col(n) >= least) | (F.col(word) == end)
+    common = words.where(often("word", "n")).toPandas()
     common = common.assign(word=common["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
     if not len(common):
         common = pd.DataFrame({"word": np.array([END]), "n": [0]})
-    counts = common["n"].to_numpy(np.int64)
-    paired = counts >= PAIR_SHARE * total
-    table = Common(common["word"].to_numpy(np.uint64), counts, np.where(paired, np.cumsum(paired) - 1, -1))
-    pairs = count_pairs(documents, spark.sparkContext.broadcast(table)).checkpoint()
+    table = Common(common["word"].to_numpy(np.uint64), common["n"].to_numpy(np.int64))
+    folder = new_job_dir(spark, "word-pairs")
+    count_pairs(documents, spark.sparkContext.broadcast(table)).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
     keep = discounts({r.n: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
-    first, second = F.shiftright("pair", 32).cast("int"), F.col("pair").bitwiseAND(2**32 - 1).cast("int")
     kept = F.element_at(F.array(*map(F.lit, keep[1:].tolist())), F.least("n", F.lit(DISCOUNTED)).cast("int"))
     mass = F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(kept) * F.col("n")
-    own = (counts[paired] + 1) / (total + distinct + 1)
-    numbered = spark.createDataFrame(pd.DataFrame({"number": np.arange(len(own)), "seen": counts[paired], "own": own}), "number int, seen long, own double")
+    weighed = _with_word(pairs, "second", words.select(F.col("word").alias("second"), F.col("n").alias("seen")), often("second", "seen"))
+    weighed = weighed.withColumn("mass", mass)
+    # Every token has one after it, so the pairs that a word begins are as many as the word.
+    sums = weighed.groupBy("first").agg(F.sum("n").alias("times"), F.sum("mass").alias("mass"), F.sum(F.col("seen") + 1).alias("after"))
     # One more than the count in the denominator leaves something for unseen words after any word.
-    weighed = pairs.select("pair", "n", first.alias("first"), second.alias("second"), mass.alias("mass"))
-    weighed = weighed.join(numbered.select(F.col("number").alias("first"), "seen"), "first").join(numbered.select(F.col("number").alias("second"), "own"), "second")
-    weighed = weighed.withColumn("share", F.col("mass") / (F.col("seen") + 1))
-    sums = weighed.groupBy("first").agg(F.sum("share").alias("share"), F.sum("own").alias("own")).toPandas()
-    backoff = np.zeros(len(own))
-    backoff[sums["first"]] = np.log10((1 - sums["share"]) / (1 - sums["own"]))
-    weights = spark.createDataFrame(pd.DataFrame({"first": np.arange(len(own)), "backoff": backoff}), "first int, backoff double")
-    gain = F.log10(F.col("share") / F.col("own"))
-    often = F.col("n") >= COMMON_SHARE * total
-    frequent = weighed.where(often).select("pair", gain.alias("gain")).toPandas().sort_values("pair")
+    left = (1 - F.col("mass") / (F.col("times") + 1)) / ((size - F.col("after")) / size)
+    firsts = sums.select("first", "times", F.log10(left).alias("backoff")).checkpoint()
+    weights = firsts.where(often("first", "times")).toPandas()
+    backoff = np.zeros(len(table.words))
+    backoff[table.find(weights["first"].to_numpy(np.int64).view(np.uint64))] = weights["backoff"]
+    frequent = pairs.where(F.col("n") >= least).select("first", "second", mass.alias("mass")).toPandas()
+    first, second = (table.find(frequent[side].to_numpy(np.int64).view(np.uint64)) for side in ("first", "second"))
+    gains = np.log10(frequent["mass"].to_numpy(float) / (table.counts[first] + 1) / (table.counts[second] + 1) * size)
+    order = np.argsort(codes := first << 32 | second)
     # A pair that the task doesn't know is taken for unseen there, so its entry corrects that.
-    rare = weighed.where(~often).join(weights, "first").select((-F.col("pair") - 1).alias("key"), F.lit(0.0).alias("base"), (gain - F.col("backoff")).alias("gain"), F.lit(0).alias("known"))
-    rest = words.where(F.col("n") < COMMON_SHARE * total).select(F.col("word").alias("key"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"), F.lit(1).alias("known"))
-    return Model(table, total, distinct, backoff, frequent["pair"].to_numpy(np.int64), frequent["gain"].to_numpy(float), rest.unionByName(rare))
-
-
-_PARTS = "key long, doc_id long, n int, base double, gain double, known long, tokens long, texts int"
+    others = _with_word(weighed.where(F.col("n") < least), "first", firsts, often("first", "times"))
+    gain = F.log10(F.col("mass") / (F.col("times") + 1) / (F.col("seen") + 1) * size) - F.col("backoff")
+    rest = firsts.where(~often("first", "times")).select(F.col("first").alias("key"), F.log10(F.col("times") + 1).alias("base"), F.col("backoff").alias("gain"))
+    return Model(table, total, distinct, backoff, codes[order], gains[order], rest.unionByName(others.select(pair_key("first", "second").alias("key"), F.lit(0.0).alias("base"), gain.alias("gain"))))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -174,30 +179,38 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model._replace(rest=None))
 
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of each token and of that before it, the place of their pair and whether it is frequent."""
+        m = shared.value
+        at, last = m.common.find(token), m.common.find(before)
+        codes = np.where((at >= 0) & (last >= 0), last << 32 | at, -1)
+        place = np.minimum(np.searchsorted(m.pairs, codes), max(len(m.pairs) - 1, 0))
+        return at, last, place, m.pairs[place] == codes if len(m.pairs) else np.zeros(len(codes), bool)
+
+    def common_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = shared.value
-        numbers, backoff, own = np.r_[m.common.numbers, -1], np.r_[m.backoff, 0.0], np.r_[np.log10(m.common.counts + 1), 0.0]
+        own, backoff, gains = np.r_[np.log10(m.common.counts + 1), 0.0], np.r_[m.backoff, 0.0], np.r_[m.gains, 0.0]
+        for rows in pieces(batches):
+            token, before, text = tokens(rows["text"])
+            at, last, place, seen = find(token, before)
+            known, n = np.r_[m.common.counts, 0][at] > 0, len(rows)
+            gain = np.where(seen, gains[place], backoff[last])
+            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "base": np.bincount(text, own[at], n), "gain": np.bincount(text, gain, n), "known": np.bincount(text, known, n).astype(np.int64), "tokens": np.bincount(text, minlength=n), "texts": 1})
+
+    def open_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches):
-            token, _, text = tokens(rows["text"])
-            at = m.common.find(token)
-            before = np.r_[m.common.find(np.array([END])), at[:-1]]
-            codes = m.common.pairs(before, at)
-            place = np.minimum(np.searchsorted(m.pairs, codes), max(len(m.pairs) - 1, 0))
-            seen = m.pairs[place] == codes if len(m.pairs) else np.zeros(len(codes), bool)
-            gain = np.where(seen, m.gains[place] if len(m.pairs) else 0.0, backoff[numbers[before]])
-            ids, n = rows["doc_id"].to_numpy(), len(rows)
-            known = (at >= 0) & (np.r_[m.common.counts, 0][at] > 0)
-            # Whole texts have keys that no word or pair is likely to have.
-            yield pd.DataFrame({"key": mix(ids.astype(np.uint64) + END).view(np.int64), "doc_id": ids, "n": 0, "base": np.bincount(text, own[at], n), "gain": np.bincount(text, gain, n), "known": np.bincount(text, known, n), "tokens": np.bincount(text, minlength=n), "texts": 1})
-            for keys, open_ in ((token.view(np.int64), at < 0), (-codes - 1, (codes >= 0) & ~seen)):
-                found = pd.DataFrame({"key": keys[open_], "doc_id": ids[text[open_]]})
-                yield found.assign(n=1, base=0.0, gain=0.0, known=0, tokens=0, texts=0)
-
-    found = documents.select("doc_id", "text").mapInPandas(parts, _PARTS)
-    values = model.rest.select("key", F.col("base").alias("b"), F.col("gain").alias("g"), F.col("known").alias("k"))
-    joined = found.join(values, "key", "left")
-    add = lambda own, value: F.sum(F.col(own) + F.col("n") * F.coalesce(value, F.lit(0)))
-    sums = joined.groupBy("doc_id").agg(add("base", "b").alias("base"), add("gain", "g").alias("gain"), add("known", "k").alias("known"), F.sum("tokens").alias("tokens"), F.sum("texts").cast("int").alias("texts"))
+            token, before, text = tokens(rows["text"])
+            at, _, _, seen = find(token, before)
+            ids = rows["doc_id"].to_numpy()
+            yield pd.DataFrame({"key": np.r_[token[at < 0], pair_keys(before, token)[~seen]].view(np.int64), "doc_id": ids[np.r_[text[at < 0], text[~seen]]]})
+
+    texts = documents.select("doc_id", "text")
+    # The weight of a rare word comes with the word itself: each comes before another token once.
+    found = texts.mapInPandas(open_keys, "key long, doc_id long").join(model.rest, "key")
+    found = found.groupBy("doc_id").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain"), F.count_if(F.col("base") > 0).alias("known"))
+    parts = texts.mapInPandas(common_part, "doc_id long, base double, gain double, known long, tokens long, texts int")
+    parts = parts.unionByName(found.withColumns({"tokens": F.lit(0).cast("long"), "texts": F.lit(0)}))
+    sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("base", "gain", "known", "tokens")), F.sum("texts").cast("int").alias("texts"))
     size = float(np.log10(model.total + model.distinct + 1))
     each = sums.withColumn("row", F.explode(F.sequence(F.lit(1), "texts")))
     base = (F.col("base") - F.col("tokens") * size) / F.col("texts")

@@ -123,6 +123,29 @@ def test_probabilities_after_any_word_sum_to_one(spark, table):
         assert math.isclose((10 ** model.gains[after] * plain).sum() + weight[number] * (1 - plain.sum()), 1, rel_tol=1e-9)
 
 
+def test_pairs_of_rare_words_count(table, monkeypatch):
+    rng = random.Random(6)
+    filler = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
+    rows = [" ".join(rng.choices(filler, k=500)) for _ in range(100)] + ["blue heron", "blue heron", "grey heron"]
+    tests = ["blue heron", "heron blue", "grey heron grey", "unknown heron", rows[0], ""]
+    tokens = [[None, *t.split(), None] for t in rows]
+    count, pairs = Counter(w for t in tokens for w in t[1:]), Counter(p for t in tokens for p in zip(t, t[1:]))
+    size = sum(count.values()) + len(count) + 1
+    keep = language_model.discounts(Counter(pairs.values()))
+    share = {p: n * (keep[n] if n < len(keep) else 1) / (count[p[0]] + 1) for p, n in pairs.items()}
+    used, own = Counter(), Counter()
+    for (a, b), s in share.items():
+        used[a] += s
+        own[a] += (count[b] + 1) / size
+    chance = lambda a, b: share.get((a, b)) or (count[b] + 1) / size * (1 - used[a]) / (1 - own[a])
+    want = [sum(math.log10(chance(*p)) for p in zip([None, *t.split()], [*t.split(), None])) for t in tests]
+    # Whether words and pairs are looked up in the task or in the tables makes no difference.
+    for common in (language_model.COMMON_SHARE, 1e-4, 1e-2):
+        monkeypatch.setattr(language_model, "COMMON_SHARE", common)
+        got = {r.doc_id: r.score for r in language_model.score(table(tests), language_model.train(table(rows))).collect()}
+        assert np.allclose([got[i] for i in range(len(tests))], want, rtol=1e-9)
+
+
 def test_network_tells_unseen_texts_apart():
     # The insults and the talk around them are made up for the test.
     rng = random.Random(4)
