@@ -1,11 +1,13 @@
 """Remove personal data and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-Each value found is a protected entity. A word beside it may reveal it even when
-the value itself is gone, so the corpus is asked how strongly: the pointwise
-mutual information of word and entity, as a share of the information that the
-entity itself carries, is 1 when the word occurs with that entity only and about
-0 when both are independent. Words beyond a first threshold are generalised,
+Each value found is a protected entity, and so are the parts of it that other
+values can share, such as the domain of an address. Any word of the same document
+may reveal it even when the value itself is gone, so the corpus is asked how
+strongly: the pointwise mutual information of word and entity, as a share of the
+information that the entity itself carries, is 1 when the word occurs with that
+entity only and about 0 when both are independent. For a value that occurs once,
+this is the rarity of the word. Words beyond a first threshold are generalised,
 words beyond a second are removed.
 """
 
@@ -20,16 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.bit_table import bit_table, places
+from daycast.llm.bit_table import bit_table, in_table, places
 from daycast.llm.secrets import count_kind, span_text
 from daycast.llm.text import find_words, pieces
-from daycast.session import ensure_checkpoint_dir
+from daycast.session import ensure_checkpoint_dir, new_job_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of an entity that can reveal it.
-NEAR = 8
-#: Different texts that must hold word and entity together before their counts mean anything.
-SUPPORT = 3
 #: Shares of an entity's information from which on a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -82,31 +80,43 @@ def _signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
 
-def _context(text: str, spans: list[Span]) -> list[dict]:
-    """The words near each entity, with hashes of both and the word's place."""
+def entity_parts(kind: str, value: str) -> list[str]:
+    """The value in a form that doesn't depend on its writing, and the parts that others can share."""
+    if kind == "email":
+        name, _, domain = value.lower().partition("@")
+        return [f"{name}@{domain}", f"{name}@", f"@{domain}"]
+    if kind == "ip":
+        numbers = [str(int(n)) for n in value.split(".")]
+        return [f"ip:{'.'.join(numbers[:n])}" for n in (4, 3, 2)]
+    digits = re.sub("[^0-9]", "", value)
+    # The first six digits of a card name its issuer; a phone number's last four are the line.
+    return [f"{kind}:{digits}", f"{kind}:{digits[:6] if kind == 'card' else digits[:-4]}-"]
+
+
+def _words(text: str, spans: list[Span]) -> list[dict]:
+    """The hash and place of each word that no entity touches."""
     w = find_words([text])
     point = np.r_[0, np.cumsum((np.frombuffer(w.data, np.uint8) & 0xC0) != 0x80)]
-    starts, ends, hashes = point[w.starts], point[w.ends], w.hashes.view(np.int64)
-    out = []
-    for kind, a, b in spans:
-        entity = _signed(xxhash.xxh3_64_intdigest(f"{kind}:{text[a:b].lower()}"))
-        before, after = np.searchsorted(ends, a, "right"), np.searchsorted(starts, b)
-        for i in [*range(max(before - NEAR, 0), before), *range(after, min(after + NEAR, len(starts)))]:
-            out.append({"entity": entity, "term": int(hashes[i]), "start": int(starts[i]), "end": int(ends[i])})
-    return out
+    starts, ends = point[w.starts], point[w.ends]
+    touched = np.zeros(len(starts) + 1, np.int64)
+    for _, a, b in spans:
+        touched[np.searchsorted(ends, a, "right")] += 1
+        touched[np.searchsorted(starts, b)] -= 1
+    free = np.cumsum(touched)[:-1] == 0
+    return [{"term": t, "start": a, "end": b} for t, a, b in zip(w.hashes.view(np.int64)[free].tolist(), starts[free].tolist(), ends[free].tolist(), strict=True)]
 
 
-_FOUND = "doc_id long, body long, spans array<struct<kind:string,start:int,end:int>>, near array<struct<entity:long,term:long,start:int,end:int>>"
+_FOUND = "row long, doc_id long, body long, spans array<struct<kind:string,start:int,end:int>>, parts array<long>, words array<struct<term:long,start:int,end:int>>"
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in pieces(batches):
         out = []
-        for doc_id, text, body in zip(rows["doc_id"], rows["text"], rows["body"], strict=True):
+        for row, doc_id, text, body in zip(rows["row"], rows["doc_id"], rows["text"], rows["body"], strict=True):
             spans = find_entities(text)
-            near = _context(text, spans) if spans else []
-            out.append((doc_id, body, [{"kind": k, "start": a, "end": b} for k, a, b in spans], near))
-        yield pd.DataFrame(out, columns=["doc_id", "body", "spans", "near"])
+            parts = {_signed(xxhash.xxh3_64_intdigest(p)) for k, a, b in spans for p in entity_parts(k, text[a:b])}
+            out.append((row, doc_id, body, [{"kind": k, "start": a, "end": b} for k, a, b in spans], list(parts), _words(text, spans) if spans else []))
+        yield pd.DataFrame(out, columns=["row", "doc_id", "body", "spans", "parts", "words"])
 
 
 def _document_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -135,26 +145,37 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     ``body`` is the 64-bit hash of the text that the spans belong to.
     After the forms of personal data come the kinds ``generalise`` and
-    ``remove``: words that reveal a value beside them. A null or empty text has
+    ``remove``: words that reveal a value of their document. A null or empty text has
     none, and repeated rows each give a row. Documents without personal data are
     never touched.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    found = documents.select("doc_id", "text", F.xxhash64("text").alias("body")).mapInPandas(_scan, _FOUND).checkpoint()
-    near = found.select("doc_id", "body", F.explode("near").alias("n")).select("doc_id", "body", "n.*")
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    # A word counts as evidence only if different texts repeat it: copies of one text prove nothing.
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"), F.count_distinct("body").alias("texts")).where(F.col("texts") >= SUPPORT).checkpoint()
-    terms = _document_counts(documents, pairs.select("term").distinct())
-    total = F.lit(max(found.count(), 1))
-    rare = F.log(total / F.col("with_entity"))
-    share = F.log(F.col("together") * total / (F.col("with_entity") * F.col("documents"))) / rare
-    revealing = pairs.join(entities, "entity").join(terms, "term").where((rare > 0) & (share >= GENERALISE)).select("entity", "term", share.alias("share"))
-    marked = near.join(revealing, ["entity", "term"]).groupBy("doc_id", "body", "start", "end").agg(F.max("share").alias("share"))
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = new_job_dir(spark, "personal-data")
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.xxhash64("text").alias("body"))
+    texts.mapInPandas(_scan, _FOUND).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    total = max(found.count(), 1)
+    parts = found.select("row", F.explode("parts").alias("part"))
+    parts = parts.join(parts.groupBy("part").agg(F.count("*").alias("with_part")), "part")
+    # All values that only one document has tell the same of its words, so one stands for them.
+    parts = parts.select("row", F.when(F.col("with_part") == 1, F.col("row")).otherwise(F.col("part")).alias("part"), "with_part").distinct().checkpoint()
+    # A word in more documents than this can't reach the first threshold, even if all that have the part have it.
+    most = lambda with_part: F.pow(with_part, F.lit(GENERALISE)) * total ** (1 - GENERALISE) * 1.000001
+    widest = parts.agg(F.max("with_part")).first()[0] or 0
+    words = found.select("row", F.explode("words").alias("w")).select("row", "w.*")
+    terms = _document_counts(documents, words.select("term").distinct()).where(F.col("documents") <= most(F.lit(widest))).checkpoint()
+    words = words.where(in_table("term", bit_table(terms.select("term")))).join(terms, "term").checkpoint()
+    both = words.select("row", "term", "documents").distinct().join(parts, "row").where(F.col("documents") <= most(F.col("with_part")))
+    # What every document has carries no information.
+    share = F.when(F.col("with_part") < total, F.log(F.col("together") * total / (F.col("with_part") * F.col("documents"))) / F.log(total / F.col("with_part")))
+    counted = both.groupBy("part", "term", "with_part", "documents").agg(F.count("*").alias("together"))
+    revealing = counted.select("part", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    marked = both.join(revealing, ["part", "term"]).groupBy("row", "term").agg(F.max("share").alias("share"))
     kind = F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise")
-    words = marked.groupBy("doc_id", "body").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), F.col("start"), F.col("end")))).alias("words"))
-    both = F.concat("spans", F.coalesce("words", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
-    return found.join(words, ["doc_id", "body"], "left").select("doc_id", "body", both.alias("spans"))
+    marks = words.join(marked, ["row", "term"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), F.col("start"), F.col("end")))).alias("marks"))
+    both_kinds = F.concat("spans", F.coalesce("marks", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
+    return found.select("row", "doc_id", "body", "spans").join(marks, "row", "left").select("doc_id", "body", both_kinds.alias("spans"))
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
