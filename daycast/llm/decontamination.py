@@ -6,6 +6,7 @@ a window of length ``w`` shares at least ``w + 1 - q - k * q`` of its runs of
 nearly the same distance between their places in the text and in the window. So
 shared runs are counted in bands of diagonals that overlap by half, only the
 regions that reach the bound are kept, and a banded alignment verifies them.
+Short items are searched for as they are, without edits.
 
 Texts are compared in lower case with every run of characters that are neither
 letters nor digits as one space.
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from daycast.llm.text import mix, pieces, utf8
 
 Q = 10
-#: Length of a window. Shorter items are one window, shorter passages of longer items don't count.
-WINDOW = 100
-#: Edits allowed per character of a window.
+#: Passages of this length are found wherever in an item they start, since each holds a whole window.
+PASSAGE = 100
+#: Length of a window, and how far apart they start. Shorter items are one window.
+WINDOW, STEP = 75, 25
+#: Edits allowed per character of a passage. All of them can be in one window.
 EDIT_SHARE = 0.06
-#: Items with fewer characters are too common as phrases to tell a leak.
+#: Items with fewer characters must occur exactly, as whole words; those of fewer than ``Q`` are common phrases and tell no leak.
 LEAST = 40
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
@@ -56,20 +59,33 @@ def grams(codes: np.ndarray) -> np.ndarray:
     return mix(eight[:n] + mix(eight[Q - 8 : Q - 8 + n]))
 
 
+def meet(index: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in ``keys`` and in the sorted ``index`` that hold the same value."""
+    low, high = np.searchsorted(index, keys), np.searchsorted(index, keys, "right")
+    times = high - low
+    return np.repeat(np.arange(len(keys)), times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
 class Windows:
     """The windows of some benchmark items, indexed by their q-grams."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.item: list[int] = []
-        codes = []
+        codes, allowed, short = [], [], []
         for item, text in items:
             whole = plain(utf8((text or "").strip()))[0]
             if len(whole) >= LEAST:
-                for a in sorted({*range(0, max(len(whole) - WINDOW, 0), WINDOW // 2), max(len(whole) - WINDOW, 0)}):
+                for a in sorted({*range(0, max(len(whole) - WINDOW, 0), STEP), max(len(whole) - WINDOW, 0)}):
                     self.item.append(item)
                     codes.append(whole[a : a + WINDOW])
+                    allowed.append(int(min(len(whole), PASSAGE) * EDIT_SHARE))
+            elif len(words := whole.tobytes().strip()) >= Q:
+                short.append((int(grams(np.frombuffer(words, np.uint8))[0]), item, words))
+        short.sort(key=lambda s: s[0])
+        self.short_keys = np.array([s[0] for s in short], np.uint64)
+        self.short = [s[1:] for s in short]
         self.length = np.array([len(c) for c in codes], np.int64)
-        self.edits = (self.length * EDIT_SHARE).astype(np.int64)
+        self.edits = np.array(allowed, np.int64)
         self.codes = np.zeros((len(codes), WINDOW), np.uint8)
         for row, c in zip(self.codes, codes, strict=True):
             row[: len(c)] = c
@@ -85,11 +101,9 @@ class Windows:
         """Windows, and the diagonals near which the codes may hold them."""
         keys = grams(codes)
         at = np.flatnonzero(self.seen[keys >> np.uint64(42)])
-        low, high = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
-        times = high - low
-        entry = np.repeat(low - np.r_[0, np.cumsum(times)[:-1]], times) + np.arange(times.sum())
+        place, entry = meet(self.keys, keys[at])
         window = self.owner[entry]
-        diagonal = np.repeat(at, times) - self.place[entry] + WINDOW
+        diagonal = at[place] - self.place[entry] + WINDOW
         needed = self.length + 1 - Q - self.edits * Q
         width = 2 * int(self.edits.max(initial=0)) + 2
         bands = []
@@ -120,13 +134,26 @@ class Windows:
         return best
 
 
+    def exact(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
+        """The short items that the codes hold as whole words: item, first place and last."""
+        if not self.short:
+            return []
+        text, found = codes.tobytes(), []
+        for a, entry in zip(*(x.tolist() for x in meet(self.short_keys, grams(codes))), strict=True):
+            item, words = self.short[entry]
+            b = a + len(words)
+            if text.startswith(words, a) and text[max(a - 1, 0) : a] in (b"", b" ") and text[b : b + 1] in (b"", b" "):
+                found.append((item, a, b - 1))
+        return found
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items of which documents hold a passage.
 
     One row per document and item: ``doc_id``, ``item_id``, the UTF-8 byte
     ``start`` of the first passage found and its ``edits``. Clean documents have
     no row. Null and empty texts leak nothing, and neither do items of fewer
-    than ``LEAST`` characters. However large the benchmark is, it is searched
+    than ``Q`` characters. However large the benchmark is, it is searched
     for in blocks of bounded size.
     """
     spark = documents.sparkSession
@@ -153,6 +180,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 start = np.maximum(at[np.clip(diagonal[good], 0, None)] - np.r_[0, ends][owner], 0)
                 items = pd.Series(windows.item, dtype="Int64").to_numpy()[window[good]]
                 table = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[owner], "row": owner, "item_id": items, "start": start, "edits": edits[good]})
+                short = np.array(windows.exact(codes), np.int64).reshape(-1, 3)
+                first, last = at[short[:, 1]], at[short[:, 2]]
+                owner = np.searchsorted(ends, first, "right")
+                more = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[np.minimum(owner, len(rows) - 1)], "row": owner, "item_id": short[:, 0], "start": first - np.r_[0, ends][owner], "edits": 0})
+                # Words at the end of one text and the start of the next are no passage.
+                table = pd.concat([table, more[owner == np.searchsorted(ends, last, "right")]])
                 yield table.sort_values(["row", "start", "edits"]).drop_duplicates(["row", "item_id"]).drop(columns="row")
 
         leaks = documents.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, start long, edits long")
