@@ -2,7 +2,8 @@
 
 A bidirectional gated recurrent network reads windows of words. Each word enters
 as a learned vector of its own, if it is known, and as the mean of the learned
-vectors of its character trigrams, so that unknown spellings count too. Attention
+vectors of its character trigrams, so that unknown spellings count too. Long words,
+such as whole sentences in scripts without spaces, enter in pieces. Attention
 pools the states of a window, and a text scores as high as its worst window:
 windows overlap and cover the whole text.
 
@@ -13,7 +14,7 @@ word counts stands for it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from daycast.llm.text import Words, find_words, mix, pieces
 
 WINDOW, STEP = 64, 48
+#: Bytes of a word that take one place in a window.
+PIECE = 40
 #: Labelled texts of each class to learn from at most.
 SAMPLE = 1500
 KNOWN_WORDS, TRIGRAMS = 2000, 4096
@@ -49,11 +52,33 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return half
 
 
+def cut_words(texts: Iterable[str | None]) -> Words:
+    """The words of some texts, those of more than ``PIECE`` bytes as several."""
+    w = find_words(texts)
+    parts = -(-(w.ends - w.starts) // PIECE)
+    if parts.max(initial=1) == 1:
+        return w
+    before = np.r_[0, np.cumsum(parts)]
+    turn = np.arange(before[-1]) - np.repeat(before[:-1], parts)
+    starts = np.repeat(w.starts, parts) + turn * PIECE
+    whole_ends = np.repeat(w.ends, parts)
+    ends, hashes = np.minimum(starts + PIECE, whole_ends), np.repeat(w.hashes, parts)
+    # Equal pieces have equal trigrams: the bytes on either side are part of the hash, unless they are white space.
+    cut = np.flatnonzero(np.repeat(parts, parts) > 1)
+    codes = np.frombuffer(b" " + w.data.lower() + b" " * (PIECE + 1), np.uint8)
+    key = np.where(turn[cut] > 0, codes[starts[cut]], 0).astype(np.uint64)
+    for k in range(PIECE + 1):
+        at = starts[cut] + k
+        key = mix(key * np.uint64(257) + np.where(at < np.minimum(ends[cut] + 1, whole_ends[cut]), codes[at + 1], 0).astype(np.uint64))
+    hashes[cut] = key
+    return Words(hashes, starts, ends, before[w.first], w.data, w.offsets)
+
+
 def read_words(w: Words, vocabulary: np.ndarray) -> Inputs:
     hashes, place, rows = np.unique(w.hashes, return_index=True, return_inverse=True)
     at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
     known = np.where(vocabulary[at] == hashes, at + 1, 0) if len(vocabulary) else np.zeros(len(hashes), np.int64)
-    starts, lengths = w.starts[place], np.minimum(w.ends[place] - w.starts[place], 40)
+    starts, lengths = w.starts[place], w.ends[place] - w.starts[place]
     first = np.r_[0, np.cumsum(lengths)[:-1]][: len(lengths)]
     at = np.repeat(starts - first, lengths) + np.arange(lengths.sum())
     codes = np.frombuffer(b" " + w.data.lower() + b" ", np.uint8).astype(np.uint64)
@@ -160,7 +185,7 @@ def _places(w: Words, start: np.ndarray, size: np.ndarray, rows: np.ndarray) ->
 
 def text_scores(weights: Weights, texts: list[str | None]) -> np.ndarray:
     """The logit of the worst window of each text; one without words has the lowest of all."""
-    w = find_words(texts)
+    w = cut_words(texts)
     out = np.full(len(texts), -20.0)
     if len(w.hashes):
         x = read_words(w, weights["vocabulary"])
@@ -177,7 +202,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Weights:
     """Learn to tell texts with label 1 from those with label 0."""
     rng = np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
-    w = find_words(texts)
+    w = cut_words(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(w.first))
     odds = _log_odds(w.hashes, owner, labels)
     telling = odds[odds["n"] >= 3].nlargest(KNOWN_WORDS, "gap").sort_index()

@@ -163,6 +163,29 @@ def test_network_tells_unseen_texts_apart():
     assert ((scores[:100] > 0) == bad).mean() > 0.9 and (scores[100:] < 0).all()
 
 
+def test_network_reads_texts_without_spaces():
+    # The characters are drawn at random and the insult is made up for the test.
+    rng = random.Random(5)
+    signs = [chr(0x4E00 + 7 * i) for i in range(150)]
+    insult = "".join(chr(0x8000 + 11 * i) for i in range(12))
+
+    def make(bad):
+        talk = "".join(rng.choices(signs, k=rng.randint(60, 150)))
+        at = rng.randint(20, len(talk))
+        return talk[:at] + (insult if bad else "") + talk[at:]
+
+    labels = np.array([i % 2 for i in range(300)])
+    weights = toxicity.train([make(x) for x in labels], labels)
+    scores = toxicity.text_scores(weights, [make(i % 2) for i in range(100)])
+    assert ((scores > 0) == (np.arange(100) % 2 == 1)).mean() > 0.9
+
+
+def test_long_words_are_cut_and_short_ones_are_not():
+    w = toxicity.cut_words(["a " + "xy" * 50 + " b", None, "c", "z" * 40])
+    assert [w.data[a:b].decode() for a, b in zip(w.starts, w.ends, strict=True)] == ["a", "xy" * 20, "xy" * 20, "xy" * 10, "b", "c", "z" * 40]
+    assert w.first.tolist() == [0, 5, 5, 6, 7]
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     kept = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     columns = kept.columns
