@@ -22,12 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones: that with the smallest id. Repeated rows count once."""
+    """Keep one document of each group of similar ones: that with the smallest id. Rows that repeat both id and text count once."""
     groups = set_join.similar_documents(docs)
     kept = docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
     repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
     once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

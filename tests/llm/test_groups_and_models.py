@@ -186,6 +186,12 @@ def test_long_words_are_cut_and_short_ones_are_not():
     assert w.first.tolist() == [0, 5, 5, 6, 7]
 
 
+def test_different_texts_with_one_id_are_kept(spark, table):
+    rows = ["a b c d e f", "u v w x y z", "u v w x y z", None, None, "k l m n o p"]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(rows, [1, 1, 1, 1, 1, 2]), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, ""), (1, rows[0]), (1, rows[1]), (2, rows[5])]
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     kept = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     columns = kept.columns
