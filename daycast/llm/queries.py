@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daycast.llm import cap_filters, decontamination, language_model, packing, pii, secrets, set_join, sharding, token_counts, toxicity
+from daycast.llm import cap_filters, decontamination, language_model, packing, pii, quality, secrets, set_join, sharding, token_counts, toxicity
 from daycast.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a language model of the corpus finds every document, to spot text unlike the rest."""
     return language_model.language_report(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are prose like others of their language, and the counts that junk gives itself away by."""
+    return quality.quality_report(read_table(spark, data_dir, "documents"))
