@@ -13,6 +13,8 @@ import numpy as np
 import pandas as pd
 
 SHINGLE_WORDS = 5
+#: Characters that are hashed at a time; each takes about 30 bytes of memory meanwhile.
+HASHED_CHARS = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -82,8 +84,19 @@ def shingle_sets(texts: Iterable[str | None], size: int = SHINGLE_WORDS) -> list
     """Per text, the sorted distinct hashes of its runs of ``size`` words.
 
     A text with fewer words has one shingle, all its words; one without
-    words has none.
+    words has none. About ``HASHED_CHARS`` characters are hashed at a time.
     """
+    sets, part, chars = [], [], 0
+    for text in texts:
+        part.append(text)
+        chars += len(text) if isinstance(text, str) else 0
+        if chars >= HASHED_CHARS:
+            sets += _shingle_sets(part, size)
+            part, chars = [], 0
+    return sets + _shingle_sets(part, size)
+
+
+def _shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     w = find_words(texts)
     whole = runs(w.hashes, size)
     sets = []
