@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-A filter is a direction, and the vectors that point towards it closely enough
-lie in its cap. Close vectors share caps; vectors that share none are never
-compared. The directions are the sums of one random code vector for each half of
+A filter is a direction, and a vector lies in the caps of the directions that it
+points to most closely. Close vectors share caps; vectors that share none are
+never compared. The directions are the sums of one random code vector for each half of
 the coordinates, so a vector's caps can be listed from its products with the few
 code vectors of the two halves instead of with all directions.
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from daycast.llm.components import connected_components
 from daycast.session import ensure_checkpoint_dir
 
-#: Caps in which a vector lies, on average.
+#: Caps in which each vector lies.
 CAPS = 24
 #: Vectors in a cap, on average.
 CAP_SIZE = 64
@@ -41,21 +40,41 @@ def codebook(size: int, width: int, seed: int) -> np.ndarray:
     return code / np.linalg.norm(code, axis=1, keepdims=True)
 
 
-def caps(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, least: float) -> Iterator[np.ndarray]:
-    """For each unit vector, the directions whose product with it is ``least`` or more, and the closest one.
+def caps(vectors: np.ndarray, first: np.ndarray, second: np.ndarray, number: int = CAPS) -> np.ndarray:
+    """For each unit vector, the ``number`` directions with the largest products: its caps, one row per vector.
 
-    Only code vectors of the first half that can still reach ``least`` with
-    the best of the second half are followed.
+    A direction is among them only if fewer than ``number`` pairs of code
+    vectors are closer in both halves, so few pairs need to be summed up.
     """
     half = first.shape[1]
-    a, b = vectors[:, :half] @ first.T / math.sqrt(2), vectors[:, half:] @ second.T / math.sqrt(2)
-    order = np.argsort(-b, axis=1)
-    for x, y, o in zip(a, b, order, strict=True):
-        best = y[o]
-        rows = np.flatnonzero(x + best[0] >= least)
-        reach = np.searchsorted(-best, x[rows] - least, "right")
-        found = [r * len(second) + o[:n] for r, n in zip(rows, reach, strict=True)]
-        yield np.unique(np.concatenate([*found, [np.argmax(x) * len(second) + o[0]]])).astype(np.int64)
+    number = min(number, len(first) * len(second))
+    (a, rows), (b, columns) = (_closest(v @ code.T, number) for v, code in ((vectors[:, :half], first), (vectors[:, half:], second)))
+    i, j = np.nonzero(np.outer(np.arange(1, a.shape[1] + 1), np.arange(1, b.shape[1] + 1)) <= number)
+    best = np.argpartition(-(a[:, i] + b[:, j]), number - 1, axis=1)[:, :number]
+    each = np.arange(len(vectors))[:, None]
+    return np.sort(rows[each, i[best]].astype(np.int64) * len(second) + columns[each, j[best]], axis=1)
+
+
+def _closest(products: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest products of each row, in falling order, and their places."""
+    number = min(number, products.shape[1])
+    at = np.argpartition(-products, number - 1, axis=1)[:, :number]
+    at = np.take_along_axis(at, np.argsort(-np.take_along_axis(products, at, axis=1), axis=1, kind="stable"), axis=1)
+    return np.take_along_axis(products, at, axis=1), at
+
+
+def code_vectors(total: int) -> int:
+    """Code vectors of each half for a table of ``total`` vectors: the directions grow with it, which keeps the caps equally full."""
+    return max(16, math.isqrt(CAPS * total // CAP_SIZE) + 1)
+
+
+def unit_vectors(vectors: pd.Series, width: int) -> np.ndarray:
+    """Vectors of length 1 in double precision, shorter ones filled up with zeros."""
+    x = np.zeros((len(vectors), width))
+    for row, v in zip(x, vectors, strict=True):
+        row[: len(v)] = v
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _shares_earlier(lists: list[np.ndarray], i: np.ndarray, j: np.ndarray, cap: int) -> np.ndarray:
@@ -121,24 +140,19 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98, seed: int = 11)
     widest = classes.agg(F.max(F.size("v")), F.count("*")).first()
     width, total = widest[0] or 2, widest[1]
     half = max(width // 2, 1)
-    # The directions grow with the vectors, which keeps the caps equally full at every size.
-    codes = max(16, math.isqrt(CAPS * total // CAP_SIZE) + 1)
+    codes = code_vectors(total)
     books = spark.sparkContext.broadcast((codebook(codes, half, seed), codebook(codes, max(width - half, 1), seed + 1)))
-    threshold = NormalDist(0, 1 / math.sqrt(width)).inv_cdf(1 - min(CAPS / codes**2, 0.5))
+    # Vectors travel as they are stored, which is often in half the bytes of double precision.
+    stored = embeddings.schema["embedding"].dataType.simpleString()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, second = books.value
         for batch in batches:
             for a in range(0, len(batch), 1000):
                 part = batch.iloc[a : a + 1000]
-                x = np.zeros((len(part), width))
-                for row, v in zip(x, part["v"], strict=True):
-                    row[: len(v)] = v
-                x /= np.abs(x).max(axis=1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                yield pd.DataFrame({"node": part["node"], "label": part["label"], "copies": part["copies"], "size": part["v"].str.len(), "unit": list(x), "caps": list(caps(x, first, second, threshold))})
-
-    listed = classes.mapInPandas(decode, "node long, label long, copies long, size int, unit array<double>, caps array<long>").checkpoint()
+                yield pd.DataFrame({"node": part["node"], "label": part["label"], "copies": part["copies"], "size": part["v"].str.len(), "stored": part["v"], "caps": list(caps(unit_vectors(part["v"], width), first, second))})
+
+    listed = classes.mapInPandas(decode, f"node long, label long, copies long, size int, stored {stored}, caps array<long>").checkpoint()
     key = ["label", "size", "cap"]
     members = listed.withColumn("cap", F.explode("caps"))
     large = listed.select("label", "size", F.explode("caps").alias("cap")).groupBy(*key).count().where(F.col("count") > BLOCK).select(*key, F.ceil(F.col("count") / BLOCK).alias("blocks"))
@@ -155,7 +169,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.98, seed: int = 11)
         place = rows[key].to_numpy()
         cuts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(axis=1), True])
         copies, node, lists, blocks = rows["copies"].to_numpy(), rows["node"].to_numpy(), rows["caps"].to_numpy(), rows["block"].to_numpy()
-        x, low, high = np.stack(rows["unit"].to_numpy()), rows["low"].iloc[0], rows["high"].iloc[0]
+        x, low, high = unit_vectors(rows["stored"], width), rows["low"].iloc[0], rows["high"].iloc[0]
         several = np.flatnonzero(np.diff(cuts) > 1)
         found = [np.add(linked_pairs(x[a:b], lists[a:b], blocks[a:b], place[a, 2], low, high, least), a) for a, b in zip(cuts[several], cuts[several + 1], strict=True)]
         i, j = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from daycast.llm import cap_filters, language_model, set_join, toxicity
@@ -163,6 +164,27 @@ def test_network_tells_unseen_texts_apart():
     assert ((scores[:100] > 0) == bad).mean() > 0.9 and (scores[100:] < 0).all()
 
 
+@pytest.mark.parametrize("total", [10_000, 1_000_000, 100_000_000])
+def test_close_vectors_share_caps_at_every_size(total):
+    width, rng = 64, np.random.default_rng(7)
+    books = [cap_filters.codebook(cap_filters.code_vectors(total), width // 2, seed) for seed in (11, 12)]
+    x, away = rng.normal(size=(2, 400, width))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    y = 0.981 * x + np.sqrt(1 - 0.981**2) * away
+    both = [cap_filters.caps(v, *books) for v in (x, y)]
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*both, strict=True)]) >= 0.95
+
+
+def test_caps_are_the_closest_directions():
+    rng = np.random.default_rng(8)
+    first, second, x = cap_filters.codebook(20, 3, 1), cap_filters.codebook(20, 3, 2), rng.normal(size=(30, 6))
+    sums = (x[:, :3] @ first.T)[:, :, None] + (x[:, 3:] @ second.T)[:, None, :]
+    want = np.sort(np.argsort(-sums.reshape(30, -1), axis=1)[:, : cap_filters.CAPS], axis=1)
+    assert (cap_filters.caps(x, first, second) == want).all()
+
+
 def test_network_reads_texts_without_spaces():
     # The characters are drawn at random and the insult is made up for the test.
     rng = random.Random(5)
