@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from daycast.llm.text import pieces
-from daycast.session import ensure_checkpoint_dir
+from daycast.session import ensure_checkpoint_dir, new_job_dir
 
 #: Pieces that one task packs at a time, about.
 GROUP_PIECES = 20_000
@@ -85,8 +85,11 @@ def _encoder(tokenizer: str) -> WordEncoder:
     return _encoders[key]
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, length: int, separator: int = 0) -> DataFrame:
-    """Encode documents, end each with ``separator`` and cut it into pieces of at most ``length`` ids."""
+def token_pieces(documents: DataFrame, tokenizer: str, length: int, separator: int = 0, with_ids: bool = False) -> DataFrame:
+    """Encode documents, end each with ``separator`` and cut it into pieces of at most ``length`` ids.
+
+    With ``with_ids``, ``ids`` holds them as little-endian unsigned 32-bit integers.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,10 +100,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int, separator: i
                 ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
-                    out.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    out.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])
+            yield pd.DataFrame(out, columns=names)
 
-    return documents.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    columns = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"} | ({"ids": "binary"} if with_ids else {})
+    names = list(columns)
+    return documents.select("doc_id", "text").mapInPandas(cut, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def least_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -188,13 +193,22 @@ def pack(items: DataFrame, capacity: int, group_items: int = GROUP_PIECES) -> Da
     return packed
 
 
-def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None, length: int = 2048) -> DataFrame:
+def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None, length: int = 2048, with_ids: bool = False) -> DataFrame:
     """Pack whole documents into sequences of at most ``length`` tokens, one row per piece.
 
     A null text is empty and still takes its separator. ``tokenizer_dir``
     defaults to the environment variable ``TOKENIZER_DIR`` and is only read
-    where this function is called.
+    where this function is called. With ``with_ids`` each piece carries its token
+    ids; they are stored once and joined to their places at the end.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        parts = token_pieces(documents, file.read(), length)
-    return pack(parts, length).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+        parts = token_pieces(documents, file.read(), length, with_ids=with_ids)
+    places = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if not with_ids:
+        return pack(parts, length).select(*places, "sequence_id", "offset")
+    folder = new_job_dir(documents.sparkSession, "token-ids")
+    # Rows may repeat an id, so each piece gets a number of its own.
+    parts.withColumn("number", F.monotonically_increasing_id()).write.parquet(folder)
+    stored = documents.sparkSession.read.parquet(folder)
+    placed = pack(stored.select("number", "length"), length).drop("length")
+    return stored.join(placed, "number").select(*places, "sequence_id", "offset", "ids")

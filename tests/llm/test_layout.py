@@ -62,6 +62,20 @@ def test_sequences_hold_whole_documents(table, texts):
     check_sequences(got, 256)
 
 
+def test_sequences_can_be_rebuilt_from_the_ids(table, texts):
+    rows = [None, "", *texts[:60], texts[0]]
+    got = packing.packed_documents(table(rows, [*range(len(rows) - 1), 0]), length=256, with_ids=True).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    check_sequences(got, 256)
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in got)
+    sequences = defaultdict(dict)
+    for r in got:
+        sequences[r.sequence_id][r.offset] = r.ids
+    packed = b"".join(b"".join(ids for _, ids in sorted(s.items())) for s in sequences.values())
+    want = Counter(i for t in rows for i in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0])
+    assert Counter(np.frombuffer(packed, "<u4").tolist()) == want
+
+
 def check_sequences(rows, capacity):
     sequences = defaultdict(list)
     for r in rows:
