@@ -45,8 +45,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in as few sequences of at most 2048 tokens as possible."""
-    return packing.packed_documents(docs)
+    """Place all documents in as few sequences of at most 2048 tokens as possible; each row holds a piece of one with its ids."""
+    return packing.packed_documents(docs, with_ids=True)
 
 
 STAGES = [
