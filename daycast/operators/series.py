@@ -123,32 +123,22 @@ def align(
     return densify(reduce_slots(obs, calendar, keys, reducer, ts_col, value_col), calendar, keys, partitions)
 
 
-def with_day(long: DataFrame, calendar: Calendar, name: str = "day") -> DataFrame:
-    return long.withColumn(name, calendar.slot_day(F.col("t")))
-
-
-def with_slot(long: DataFrame, calendar: Calendar, name: str = "slot") -> DataFrame:
-    return long.withColumn(name, calendar.slot_time(F.col("t")))
-
-
-def pack(long: DataFrame, keys: Sequence[str], value_col: str = "filled", raw_col: str = "value") -> DataFrame:
+def pack(long: DataFrame, keys: Sequence[str], value_col: str = "filled", raw_col: str = "value", with_seen: bool = False) -> DataFrame:
     """One row per key: its series as a time-ordered array.
 
-    ``observed`` counts the non-null raw values. Long rows of one key must
-    cover ``t = 0..n-1``; null values stay in place.
+    ``observed`` counts the non-null raw values; with ``with_seen``, the array
+    ``seen`` tells where they are. Long rows of one key must cover
+    ``t = 0..n-1``; null values stay in place.
     """
-    entries = F.array_sort(F.collect_list(F.struct(F.col("t"), F.col(value_col).alias("v"))))
+    raw = [F.col(raw_col).isNotNull().alias("seen")] if with_seen else []
+    entries = F.array_sort(F.collect_list(F.struct(F.col("t"), F.col(value_col).alias("v"), *raw)))
     return long.groupBy(*keys).agg(
         F.transform(entries, lambda x: x["v"]).alias("values"),
+        *([F.transform(entries, lambda x: x["seen"]).alias("seen")] if with_seen else []),
         F.count(raw_col).cast("int").alias("observed"),
     )
 
 
-def unpack(packed: DataFrame, keys: Sequence[str], array_col: str, value_name: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Inverse of :func:`pack`: ``(keys..., *extra, t, value_name)``."""
-    return packed.select(*keys, *extra, F.posexplode(array_col).alias("t", value_name))
-
-
 def _is_non_finite(x: Column) -> Column:
     return F.isnan(x) | (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
 

@@ -23,6 +23,8 @@ from daycast.plans.prepare import (
 )
 from daycast.operators import series as S
 from daycast.plans.reference_sql_parts import holt_winters_ctes
+from daycast.session import new_job_dir
+from daycast.sources.store import read_latest, write_version
 
 KEYS = ["key"]
 FIXED = (0.3, 0.1, 0.1)
@@ -53,11 +55,18 @@ def predict_output(model_table: DataFrame, keys: Sequence[str], cal: Calendar) -
     return HW.forecasts(model_table, keys, cal.future_day, extra=["alpha", "beta", "gamma", "sse"])
 
 
-def holt_winters_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted multiplicative Holt-Winters per key: 31 dated forecasts with the fit error."""
+def holt_winters_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fitted multiplicative Holt-Winters per key: 31 dated forecasts with the fit error.
+
+    The model table is stored in ``model_dir`` (read it with ``read_latest``):
+    one row per key with its status and, where that is ``ok``, parameters, error,
+    final state and forecasts. The returned rows are read from it, so each key is
+    fitted once for both.
+    """
     cal = standard_calendar()
-    table = models(spark, data_dir, "multiplicative", "fit", calendar=cal)
-    return predict_output(table, KEYS, cal)
+    model_dir = model_dir or new_job_dir(spark, "holt-winters-models")
+    write_version(models(spark, data_dir, "multiplicative", "fit", calendar=cal), model_dir)
+    return predict_output(read_latest(spark, model_dir), KEYS, cal)
 
 
 def additive_holt_winters_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,9 +80,12 @@ def prepared_packed(
     period: int = PERIOD,
     reducer: str = "sum",
     fill: str = "linear",
+    with_seen: bool = False,
 ) -> DataFrame:
     """``(keys..., values, observed, status)``: model input per key.
 
+    With ``with_seen``, ``seen`` tells which values were observed, not filled.
+
     Keys are spread over the model tasks at the alignment step, so filling,
     packing and fitting share one partitioning; pass ``partitions=False``
     to the model operators.
@@ -90,7 +93,7 @@ def prepared_packed(
     from daycast.session import model_partitions
 
     parts = model_partitions(obs.sparkSession)
-    packed = S.pack(prepared_long(obs, calendar, keys, reducer, fill, parts), list(keys))
+    packed = S.pack(prepared_long(obs, calendar, keys, reducer, fill, parts), list(keys), with_seen=with_seen)
     return packed.withColumn("status", S.status_column(model_type, period))
 
 
@@ -100,7 +103,3 @@ def standard_packed(spark: SparkSession, data_dir: str, model_type: str, key_col
     obs = observations(spark, data_dir, key_cols, key_label, within=cal)
     keys = list(key_cols) if key_label is None else ["key"]
     return prepared_packed(obs, cal, keys, model_type, PERIOD)
-
-
-def ok_only(packed: DataFrame) -> DataFrame:
-    return packed.where(F.col("status") == "ok")

@@ -80,9 +80,17 @@ def committed_parts(spark: SparkSession, table_dir: str) -> set[str]:
     return {r["part"] for r in rows}
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """Rows of the latest committed version of every part."""
-    latest = commits(spark, table_dir).collect()
+def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType | None = None, part: str | None = None) -> DataFrame:
+    """Rows of the latest committed version of every part, or of one.
+
+    Without a committed version the result is empty if a ``schema`` is given.
+    """
+    try:
+        latest = commits(spark, table_dir).where(F.lit(part is None) | (F.col("part") == F.lit(part))).collect()
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        latest = []  # no commit log yet
     paths = [f"{table_dir}/data/part={r['part']}/version={r['version']}" for r in latest]
     if not paths:
         if schema is None:
