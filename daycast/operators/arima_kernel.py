@@ -12,8 +12,8 @@ Residuals start at ``t = p`` with earlier ones taken as 0, so there are
 
 The differencing order is the smallest ``d`` in 0, 1, 2 whose level KPSS
 statistic is below 0.463 (5%), with a Bartlett window of
-``floor(4 (N/100)^0.25)`` lags. Orders with ``p + q ≤ 5`` are searched
-exhaustively; pure AR models are ordinary least squares, models with MA
+``floor(4 (N/100)^0.25)`` lags. All orders with ``p, q ≤ 5`` are
+searched; pure AR models are ordinary least squares, models with MA
 terms start from Hannan-Rissanen and are refined by damped Gauss-Newton on
 the CSS. Every accepted model has all AR and MA roots of modulus 1.001 or
 more.
@@ -266,7 +266,7 @@ def candidate_orders(limit: int, values: int):
     """
     orders = [(p, total - p) for total in range(2 * limit + 1) for p in range(total + 1) if max(p, total - p) <= limit]
     long_p = {o: min(max(sum(o) + 2, 8), max(1, (values - 1) // 4)) for o in orders}
-    return [(p, q) for p, q in orders if p + q == 0 or values - max(long_p[p, q], p) - q > 2 * (p + q + 1)]
+    return [(p, q) for p, q in orders if p + q == 0 or values - max(long_p[p, q], p) - q > p + q + 1]
 
 
 def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):

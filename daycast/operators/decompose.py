@@ -71,58 +71,6 @@ def detrended(value: Column, trend: Column, model_type: str) -> Column:
     return value - trend
 
 
-def initial_figures(long: DataFrame, keys: Sequence[str], period: int, value_col: str = "filled") -> DataFrame:
-    """Per key and phase, the mean detrended value over the first two seasons.
-
-    Returns ``(keys..., phase, fig_add, fig_mult)``; a detrended value of
-    exactly zero is a real value.
-    """
-    first = long.where(F.col("t") < F.lit(2 * period)).select(*keys, "t", F.col(value_col).alias("_y"))
-    first = centered_average(first, keys, period, "_y", "_m")
-    det = first.where(F.col("_m").isNotNull()).select(
-        *keys,
-        (F.col("t") % F.lit(period)).alias("phase"),
-        detrended(F.col("_y"), F.col("_m"), "additive").alias("_da"),
-        detrended(F.col("_y"), F.col("_m"), "multiplicative").alias("_dm"),
-    )
-    return det.groupBy(*keys, "phase").agg(F.avg("_da").alias("fig_add"), F.avg("_dm").alias("fig_mult"))
-
-
-def seasonal_indices(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Normalised initial seasons: ``(keys..., model_type, phase, season)``.
-
-    Additive figures are centred on their mean; multiplicative ones are
-    divided by it.
-    """
-    w = Window.partitionBy(*keys)
-    add = figures.select(
-        *keys, F.lit("additive").alias("model_type"), "phase",
-        (F.col("fig_add") - F.avg("fig_add").over(w)).alias("season"),
-    )
-    mult = figures.select(
-        *keys, F.lit("multiplicative").alias("model_type"), "phase",
-        (F.col("fig_mult") / F.avg("fig_mult").over(w)).alias("season"),
-    )
-    return add.unionByName(mult)
-
-
-def trend_line(long: DataFrame, keys: Sequence[str], period: int, value_col: str = "filled") -> DataFrame:
-    """Level and trend from the first two seasons' moving average.
-
-    ``m[x]``, ``x = 1..M``, is the centred average of the first ``2p``
-    values (``m[1]`` centred at ``t = p div 2``); ``trend`` is the slope of
-    its least-squares line and ``level`` the intercept at ``x = 0``.
-    """
-    r = len(season_kernel(period)) // 2
-    first = long.where(F.col("t") < F.lit(2 * period)).select(*keys, "t", F.col(value_col).alias("_y"))
-    first = centered_average(first, keys, period, "_y", "_m").where(F.col("_m").isNotNull())
-    x = (F.col("t") - F.lit(r - 1)).cast("double")
-    return first.groupBy(*keys).agg(
-        F.regr_intercept(F.col("_m"), x).alias("level"),
-        F.regr_slope(F.col("_m"), x).alias("trend"),
-    )
-
-
 def classical(long: DataFrame, keys: Sequence[str], period: int, value_col: str = "filled") -> DataFrame:
     """Additive decomposition of the whole series.
 
