@@ -189,7 +189,7 @@ def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 60):
     ar = _ols(_lagged(W, long_p, long_p), W[:, long_p:], True)
     e_hat = np.zeros_like(W)
     e_hat[:, long_p:] = residuals(W, ar[:, 0], ar[:, 1:], np.zeros((S, 0)))
-    start = long_p + q
+    start = max(long_p, p) + q
     cols = _lagged(W, p, start) + [e_hat[:, start - 1 - j : N - 1 - j] for j in range(q)]
     beta = _ols(cols, W[:, start:], with_c)
     ok = _valid(beta, p, q, with_c)

@@ -88,8 +88,9 @@ def test_recovers_ar1():
 def test_every_order_in_range_is_tried():
     orders = A.candidate_orders(5, 180)
     assert set(orders) == {(p, q) for p in range(6) for q in range(6)} and orders[0] == (0, 0)
-    assert A.candidate_orders(5, 4) == [(0, 0)]
-    assert (1, 1) in A.candidate_orders(5, 30)
+    # Three rows are needed for a slope and an intercept, and the first value has none before it.
+    assert A.candidate_orders(5, 3) == [(0, 0)] and A.candidate_orders(5, 4) == [(0, 0), (1, 0)]
+    assert (5, 5) in A.candidate_orders(5, 30)
 
 
 def test_short_series_still_get_a_model():
