@@ -106,9 +106,9 @@ def test_thin_series_borrow_from_their_chapter(spark):
     assert np.allclose(got["thin"]["values"], shared * 3 / shared.mean()) and got["alone"]["values"] is None
 
 
-def test_model_tables_hold_every_key(spark, sf0001, tmp_path):
-    for job, name in ((holt_winters.holt_winters_predict, "hw"), (arima.arima_predict, "arima")):
-        forecasts = job(spark, sf0001, str(tmp_path / name)).select("key").distinct().collect()
+def test_model_tables_hold_every_key(spark, sf001, sf0001, tmp_path):
+    for job, data, name in ((holt_winters.holt_winters_predict, sf001, "hw"), (arima.arima_predict, sf0001, "arima")):
+        forecasts = job(spark, data, str(tmp_path / name)).select("key").distinct().collect()
         models = read_latest(spark, str(tmp_path / name)).collect()
         assert {r.key for r in forecasts} == {r.key for r in models if r.status == "ok"}
         assert len(models) == len({r.key for r in models}) >= len(forecasts)

@@ -15,11 +15,12 @@ def test_time_filter_and_columns_reach_the_scan(spark, sf0001):
 
 
 def test_no_cross_products(spark, sf0001):
-    for df in (daily.fill_held_edges(spark, sf0001), holt_winters.holt_winters_predict(spark, sf0001), landed.csv_scan(spark, sf0001)):
+    for df in (daily.fill_held_edges(spark, sf0001), holt_winters.models(spark, sf0001), holt_winters.holt_winters_predict(spark, sf0001), landed.csv_scan(spark, sf0001)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_fit_runs_once(spark, sf0001):
-    plan = _plan(holt_winters.holt_winters_predict(spark, sf0001))
-    assert plan.count("MapInPandas") == 1
+    assert _plan(holt_winters.models(spark, sf0001)).count("MapInPandas") == 1
+    # The forecasts come from the stored models, so reading them fits nothing.
+    assert "MapInPandas" not in _plan(holt_winters.holt_winters_predict(spark, sf0001))
