@@ -7,15 +7,18 @@ exactly. A word's own probability is its count plus one over the sum of these,
 with one place for all unknown words. Every text is a run of words and an end,
 and the end of one text comes before the first word of the next.
 
-Every pair of neighbouring words is counted. The counts are tables partitioned
-by word and by pair, as large as the corpus makes them. Words and pairs above a
-share of the corpus are few, whatever its size, and are sent to every task,
-which leaves no frequent key to the joins with the tables.
+Every pair of neighbouring words is counted. The counts are a table as large as
+the corpus makes it. Its parts are kept and moved as compressed columns of many
+pairs, and hold about as many pairs each, however large the corpus. A rare word's
+pairs lie together, so that its own count and weight follow from them. Words and
+pairs above a share of the corpus are few, whatever its size, and are sent to
+every task; the pairs of such words are spread over all parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,15 +26,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daycast.llm.text import find_words, pieces
-from daycast.session import ensure_checkpoint_dir, new_job_dir
+from daycast.llm.text import find_words, mix, pieces
+from daycast.session import ensure_checkpoint_dir
 
 #: Words and pairs that make up this share of the corpus are looked up in the task: a million each at most.
 COMMON_SHARE = 1e-6
+#: Tokens of the corpus for each part of the table of pairs.
+PART_TOKENS = 4_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Stands for the end of a text.
 END = np.uint64(0x5BD1E9955BD1E995)
+#: Rare words go by their hash with this bit set, frequent ones by their number.
+RARE = np.uint64(1 << 63)
+#: Stands for a missing document id.
+NO_ID = -(1 << 63)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -61,14 +70,44 @@ class Common(NamedTuple):
         at = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
         return np.where(self.words[at] == token, at, -1)
 
+    def name(self, token: np.ndarray) -> np.ndarray:
+        """The number of frequent tokens, and the marked hash of others."""
+        at = self.find(token)
+        return np.where(at >= 0, at.astype(np.uint64), token | RARE)
+
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each pair of word hashes, the same as that of ``pair_key``."""
+    """A 64-bit hash of each pair; pairs of frequent words are in order."""
     return (first << np.uint64(21) | first >> np.uint64(43)) ^ second
 
 
-def pair_key(first: str, second: str) -> Column:
-    return F.shiftleft(first, 21).bitwiseOR(F.shiftrightunsigned(first, 43)).bitwiseXOR(F.col(second))
+def parts_of(word: np.ndarray, other: np.ndarray, parts: int) -> np.ndarray:
+    """The part for each pair: that of ``word`` if it is rare, else that of ``other`` if that is, else any."""
+    key = np.where(word >= RARE, word, np.where(other >= RARE, other, pair_keys(word, other)))
+    return (mix(key) % np.uint64(parts)).astype(np.int64)
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit values, compressed with bytes of the same rank side by side."""
+    return zlib.compress(b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns), 1)
+
+
+def unpack(blocks: Iterable[bytes], width: int) -> np.ndarray:
+    """The ``width`` columns of all blocks, one below the other."""
+    found = [np.empty((width, 0), np.uint64)]
+    for block in blocks:
+        planes = np.frombuffer(zlib.decompress(block), np.uint8).reshape(width, 8, -1)
+        found.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0])
+    return np.concatenate(found, axis=1)
+
+
+def deal(part: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """One row for each part: its ``data``."""
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, int)
+    data = [pack(*(c[order[a:b]] for c in columns)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pd.DataFrame({"part": part[cuts[:-1]], "data": data})
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -82,25 +121,31 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(documents: DataFrame, common) -> DataFrame:
-    """How often one token follows another: ``first``, ``second``, whether each is rare, and ``n``."""
+def count_pairs(documents: DataFrame, common, parts: int) -> DataFrame:
+    """How often one token follows another: blocks of ``first``, ``second``, ``n`` and the count of ``second``, by ``part``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches):
             token, before, _ = tokens(rows["text"])
-            _, place, n = np.unique(pair_keys(before, token), return_index=True, return_counts=True)
-            first, second = before[place], token[place]
-            yield pd.DataFrame({"first": first.view(np.int64), "second": second.view(np.int64), "first_rare": common.value.find(first) < 0, "second_rare": common.value.find(second) < 0, "n": n})
-
-    counted = documents.select("text").mapInPandas(count, "first long, second long, first_rare boolean, second_rare boolean, n long")
-    return counted.groupBy("first", "second", "first_rare", "second_rare").agg(F.sum("n").alias("n"))
-
-
-def _with_word(pairs: DataFrame, side: str, words: DataFrame, often: Column) -> DataFrame:
-    """Add what is known of the word on one side of each pair. Frequent words are sent to the pairs."""
-    rare = F.col(f"{side}_rare")
-    common = pairs.where(~rare).join(F.broadcast(words.where(often)), side)
-    return common.unionByName(pairs.where(rare).join(words.where(~often), side))
+            first, second = common.value.name(before), common.value.name(token)
+            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            first, second = first[at], second[at]
+            yield deal(parts_of(second, first, parts), first, second, n.astype(np.uint64))
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        first, second, n = unpack(rows["data"], 3)
+        _, at, same = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
+        first, second, n = first[at], second[at], np.bincount(same, n)
+        # Every token has one before it, so the pairs that a rare word ends, which are all here, are as many as the word.
+        rare = second >= RARE
+        seen = np.empty(len(n))
+        seen[~rare] = common.value.counts[second[~rare].astype(np.int64)]
+        _, same = np.unique(second[rare], return_inverse=True)
+        seen[rare] = np.bincount(same, n[rare])[same]
+        return deal(parts_of(first, second, parts), first, second, n.astype(np.uint64), seen.astype(np.uint64))
+
+    blocks = "part long, data binary"
+    return documents.select("text").mapInPandas(count, blocks).groupBy("part").applyInPandas(merge, blocks)
 
 
 def discounts(numbers: dict[int, int]) -> np.ndarray:
@@ -118,16 +163,38 @@ def discounts(numbers: dict[int, int]) -> np.ndarray:
     return keep
 
 
+def masses(n: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    """The discounted counts of pairs."""
+    return n * np.where(n > DISCOUNTED, 1.0, keep[np.minimum(n, DISCOUNTED).astype(np.int64)])
+
+
+def backoff_weights(times: np.ndarray, mass: np.ndarray, after: np.ndarray, size: int) -> np.ndarray:
+    """Log10 of what words leave for unseen ones after them, over the share of these in the corpus.
+
+    ``times``: their counts; ``mass``: discounted; ``after``: one more than the
+    count of each word seen after them, summed. One more than the count in the
+    denominator leaves something after any word.
+    """
+    return np.log10((1 - mass / (times + 1)) / ((size - after) / size))
+
+
 class Model(NamedTuple):
     """What every task needs to know, and the table for the rest."""
 
     common: Common
     total: int  # tokens
     distinct: int
+    keep: np.ndarray  # the share of its count that a pair keeps
     backoff: np.ndarray  # log10 of the weight, by number
     pairs: np.ndarray  # codes of the frequent pairs, sorted: both numbers in 32 bits each
     gains: np.ndarray  # log10 of their probability over that of the second word alone
-    rest: DataFrame  # key, base, gain: of the other words and pairs
+    parts: int
+    table: DataFrame  # all pairs, as ``count_pairs`` returns them
+
+    @property
+    def size(self) -> int:
+        """The sum of one more than the count of each word, with one place for all unknown ones."""
+        return self.total + self.distinct + 1
 
 
 def train(documents: DataFrame) -> Model:
@@ -136,38 +203,41 @@ def train(documents: DataFrame) -> Model:
     ensure_checkpoint_dir(spark)
     words = count_words(documents).checkpoint()
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    size, least, end = total + distinct + 1, COMMON_SHARE * total, int(END.view(np.int64))
-    often = lambda word, n: (F.col(n) >= least) | (F.col(word) == end)
-    common = words.where(often("word", "n")).toPandas()
+    size, least, parts = total + distinct + 1, COMMON_SHARE * total, 1 + total // PART_TOKENS
+    common = words.where((F.col("n") >= least) | (F.col("word") == int(END.view(np.int64)))).toPandas()
     common = common.assign(word=common["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
     if not len(common):
         common = pd.DataFrame({"word": np.array([END]), "n": [0]})
-    table = Common(common["word"].to_numpy(np.uint64), common["n"].to_numpy(np.int64))
-    folder = new_job_dir(spark, "word-pairs")
-    count_pairs(documents, spark.sparkContext.broadcast(table)).write.parquet(folder)
-    pairs = spark.read.parquet(folder)
-    keep = discounts({r.n: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()})
-    kept = F.element_at(F.array(*map(F.lit, keep[1:].tolist())), F.least("n", F.lit(DISCOUNTED)).cast("int"))
-    mass = F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(kept) * F.col("n")
-    weighed = _with_word(pairs, "second", words.select(F.col("word").alias("second"), F.col("n").alias("seen")), often("second", "seen"))
-    weighed = weighed.withColumn("mass", mass)
-    # Every token has one after it, so the pairs that a word begins are as many as the word.
-    sums = weighed.groupBy("first").agg(F.sum("n").alias("times"), F.sum("mass").alias("mass"), F.sum(F.col("seen") + 1).alias("after"))
-    # One more than the count in the denominator leaves something for unseen words after any word.
-    left = (1 - F.col("mass") / (F.col("times") + 1)) / ((size - F.col("after")) / size)
-    firsts = sums.select("first", "times", F.log10(left).alias("backoff")).checkpoint()
-    weights = firsts.where(often("first", "times")).toPandas()
-    backoff = np.zeros(len(table.words))
-    backoff[table.find(weights["first"].to_numpy(np.int64).view(np.uint64))] = weights["backoff"]
-    frequent = pairs.where(F.col("n") >= least).select("first", "second", mass.alias("mass")).toPandas()
-    first, second = (table.find(frequent[side].to_numpy(np.int64).view(np.uint64)) for side in ("first", "second"))
-    gains = np.log10(frequent["mass"].to_numpy(float) / (table.counts[first] + 1) / (table.counts[second] + 1) * size)
+    known = Common(common["word"].to_numpy(np.uint64), common["n"].to_numpy(np.int64))
+    table = count_pairs(documents, spark.sparkContext.broadcast(known), parts).checkpoint()
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in (b for rows in batches for b in rows["data"]):
+            n, pairs = np.unique(unpack([block], 4)[2], return_counts=True)
+            yield pd.DataFrame({"n": n.astype(np.int64), "pairs": pairs})[n <= DISCOUNTED + 1]
+
+    numbers = table.mapInPandas(tally, "n long, pairs long").groupBy("n").agg(F.sum("pairs").alias("pairs"))
+    keep = discounts({r.n: r.pairs for r in numbers.collect()})
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums of all pairs that a frequent word begins, without a ``second``, and the frequent pairs."""
+        for block in (b for rows in batches for b in rows["data"]):
+            first, second, n, seen = unpack([block], 4)
+            own = first < RARE
+            first, second, n, seen = first[own].astype(np.int64), second[own].view(np.int64), n[own], seen[own]
+            mass, often = masses(n, keep), n >= least
+            firsts, same = np.unique(first, return_inverse=True)
+            yield pd.DataFrame({"first": firsts, "second": -1, "mass": np.bincount(same, mass), "after": np.bincount(same, seen + np.uint64(1))})
+            yield pd.DataFrame({"first": first[often], "second": second[often], "mass": mass[often], "after": 0.0})
+
+    sums = table.mapInPandas(weigh, "first long, second long, mass double, after double").groupBy("first", "second").agg(F.sum("mass").alias("mass"), F.sum("after").alias("after")).toPandas()
+    whole, frequent = sums[sums["second"] < 0], sums[sums["second"] >= 0]
+    backoff = np.zeros(len(known.words))
+    backoff[whole["first"]] = backoff_weights(known.counts[whole["first"]], whole["mass"].to_numpy(), whole["after"].to_numpy(), size)
+    first, second = (frequent[c].to_numpy(np.int64) for c in ("first", "second"))
+    gains = np.log10(frequent["mass"].to_numpy(float) / (known.counts[first] + 1) / (known.counts[second] + 1) * size)
     order = np.argsort(codes := first << 32 | second)
-    # A pair that the task doesn't know is taken for unseen there, so its entry corrects that.
-    others = _with_word(weighed.where(F.col("n") < least), "first", firsts, often("first", "times"))
-    gain = F.log10(F.col("mass") / (F.col("times") + 1) / (F.col("seen") + 1) * size) - F.col("backoff")
-    rest = firsts.where(~often("first", "times")).select(F.col("first").alias("key"), F.log10(F.col("times") + 1).alias("base"), F.col("backoff").alias("gain"))
-    return Model(table, total, distinct, backoff, codes[order], gains[order], rest.unionByName(others.select(pair_key("first", "second").alias("key"), F.lit(0.0).alias("base"), gain.alias("gain"))))
+    return Model(known, total, distinct, keep, backoff, codes[order], gains[order], parts, table)
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -177,7 +247,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     ``base_score`` by the words alone and ``score`` by the model. A null text is
     empty and has an end only. Rows that repeat an id share the mean of theirs.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model._replace(rest=None))
+    shared = documents.sparkSession.sparkContext.broadcast(model._replace(table=None))
 
     def find(token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The numbers of each token and of that before it, the place of their pair and whether it is frequent."""
@@ -197,25 +267,58 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             gain = np.where(seen, gains[place], backoff[last])
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "base": np.bincount(text, own[at], n), "gain": np.bincount(text, gain, n), "known": np.bincount(text, known, n).astype(np.int64), "tokens": np.bincount(text, minlength=n), "texts": 1})
 
-    def open_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The pairs that the task can't weigh, by part: each once per document, with its number there."""
+        m = shared.value
         for rows in pieces(batches):
             token, before, text = tokens(rows["text"])
-            at, _, _, seen = find(token, before)
-            ids = rows["doc_id"].to_numpy()
-            yield pd.DataFrame({"key": np.r_[token[at < 0], pair_keys(before, token)[~seen]].view(np.int64), "doc_id": ids[np.r_[text[at < 0], text[~seen]]]})
-
-    texts = documents.select("doc_id", "text")
-    # The weight of a rare word comes with the word itself: each comes before another token once.
-    found = texts.mapInPandas(open_keys, "key long, doc_id long").join(model.rest, "key")
-    found = found.groupBy("doc_id").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain"), F.count_if(F.col("base") > 0).alias("known"))
+            rest = ~find(token, before)[3]
+            first, second, text = m.common.name(before[rest]), m.common.name(token[rest]), text[rest].astype(np.uint64)
+            _, at, n = np.unique(pair_keys(mix(pair_keys(first, second)), text), return_index=True, return_counts=True)
+            order = np.argsort(at)
+            at, n, ids = at[order], n[order].astype(np.uint64), rows["doc_id"].to_numpy(np.int64).view(np.uint64)
+            first, second = first[at], second[at]
+            yield deal(parts_of(first, second, m.parts), first, second, n, ids[text[at].astype(np.int64)])
+
+    def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        m = shared.value
+        first, second, n, seen = unpack(table["data"], 4)
+        mass, (words, same) = masses(n, m.keep), np.unique(first, return_inverse=True)
+        # Every token has one after it, so the pairs that a rare word begins, which are all here, are as many as the word.
+        times, used, after = (np.bincount(same, x, len(words)) for x in (n, mass, seen + np.uint64(1)))
+        frequent = words < RARE
+        number = words[frequent].astype(np.int64)
+        times[frequent], used[frequent], after[frequent] = m.common.counts[number], 0, 0
+        backoff = backoff_weights(times, used, after, m.size)
+        backoff[frequent] = m.backoff[number]
+        # Pairs not found are taken for unseen, so what is found corrects that.
+        gain = np.log10(mass / (times[same] + 1) / (seen + 1.0) * m.size) - backoff[same]
+        order = np.argsort(keys := pair_keys(first, second))
+        keys, gain = np.r_[keys[order], np.uint64(0)], np.r_[gain[order], 0.0]
+        # The task has counted frequent words itself. The last entry is for what isn't found.
+        rare, base, weight = np.r_[words[~frequent], np.uint64(0)], np.r_[np.log10(times[~frequent] + 1), 0.0], np.r_[backoff[~frequent], 0.0]
+        out = [pd.DataFrame({"doc_id": np.empty(0, np.int64), "base": 0.0, "gain": 0.0, "known": 0})]
+        for block in asked["data"]:
+            a, b, n, doc = unpack([block], 4)
+            wanted = pair_keys(a, b)
+            pair, word = np.searchsorted(keys[:-1], wanted), np.searchsorted(rare[:-1], a)
+            pair[keys[pair] != wanted], word[rare[word] != a] = len(keys) - 1, len(rare) - 1
+            ids, text = np.unique(doc.view(np.int64), return_inverse=True)
+            known = np.bincount(text, n * (word < len(rare) - 1)).astype(np.int64)
+            out.append(pd.DataFrame({"doc_id": ids, "base": np.bincount(text, n * base[word]), "gain": np.bincount(text, n * (gain[pair] + weight[word])), "known": known}))
+        return pd.concat(out)
+
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    asked = texts.mapInPandas(open_pairs, "part long, data binary").groupBy("part")
+    found = asked.cogroup(model.table.groupBy("part")).applyInPandas(look_up, "doc_id long, base double, gain double, known long")
     parts = texts.mapInPandas(common_part, "doc_id long, base double, gain double, known long, tokens long, texts int")
     parts = parts.unionByName(found.withColumns({"tokens": F.lit(0).cast("long"), "texts": F.lit(0)}))
     sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("base", "gain", "known", "tokens")), F.sum("texts").cast("int").alias("texts"))
-    size = float(np.log10(model.total + model.distinct + 1))
     each = sums.withColumn("row", F.explode(F.sequence(F.lit(1), "texts")))
-    base = (F.col("base") - F.col("tokens") * size) / F.col("texts")
+    base = (F.col("base") - F.col("tokens") * float(np.log10(model.size))) / F.col("texts")
     whole = lambda name: (F.col(name) / F.col("texts")).cast("long")
-    return each.select("doc_id", whole("tokens").alias("n_tokens"), whole("known").alias("n_known"), base.alias("base_score"), (base + F.col("gain") / F.col("texts")).alias("score"))
+    doc_id = F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id")
+    return each.select(doc_id, whole("tokens").alias("n_tokens"), whole("known").alias("n_known"), base.alias("base_score"), (base + F.col("gain") / F.col("texts")).alias("score"))
 
 
 def language_report(documents: DataFrame) -> DataFrame:

@@ -140,13 +140,31 @@ def test_pairs_of_rare_words_count(table, monkeypatch):
         own[a] += (count[b] + 1) / size
     chance = lambda a, b: share.get((a, b)) or (count[b] + 1) / size * (1 - used[a]) / (1 - own[a])
     want = [sum(math.log10(chance(*p)) for p in zip([None, *t.split()], [*t.split(), None])) for t in tests]
-    # Whether words and pairs are looked up in the task or in the tables makes no difference.
-    for common in (language_model.COMMON_SHARE, 1e-4, 1e-2):
+    # Whether words and pairs are looked up in the task or in the table, and in how many parts, makes no difference.
+    for common, part in ((language_model.COMMON_SHARE, 10**6), (1e-4, 10**4), (1e-2, 5000), (1e-2, 10**6)):
         monkeypatch.setattr(language_model, "COMMON_SHARE", common)
+        monkeypatch.setattr(language_model, "PART_TOKENS", part)
         got = {r.doc_id: r.score for r in language_model.score(table(tests), language_model.train(table(rows))).collect()}
         assert np.allclose([got[i] for i in range(len(tests))], want, rtol=1e-9)
 
 
+def test_blocks_of_columns_round_trip():
+    rng = np.random.default_rng(3)
+    columns = rng.integers(0, 2**64, (3, 500), np.uint64)
+    part = rng.integers(0, 7, 500)
+    rows = language_model.deal(part, *columns)
+    assert all((language_model.unpack([r.data], 3) == columns[:, part == r.part]).all() for r in rows.itertuples())
+    assert len(language_model.deal(part[:0], *columns[:, :0])) == 0 and language_model.unpack([], 3).shape == (3, 0)
+
+
+def test_scores_of_missing_ids_and_empty_tables(spark, table):
+    rows = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "b a"), (2, None)], "doc_id long, text string")
+    got = language_model.score(rows, language_model.train(rows)).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.n_tokens) for r in got) == [(False, 1, 3), (False, 1, 3), (False, 2, 1), (True, 0, 3)]
+    assert language_model.language_report(table([])).count() == 0
+    assert all(r.n_known == 0 for r in language_model.score(rows, language_model.train(rows.limit(0))).collect())
+
+
 def test_network_tells_unseen_texts_apart():
     # The insults and the talk around them are made up for the test.
     rng = random.Random(4)
