@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daycast.llm.text import find_words, mix, pieces
-from daycast.session import ensure_checkpoint_dir
+from daycast.session import ensure_checkpoint_dir, new_job_dir
 
 #: Words and pairs that make up this share of the corpus are looked up in the task: a million each at most.
 COMMON_SHARE = 1e-6
@@ -56,19 +56,16 @@ def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Common(NamedTuple):
-    """The frequent words, sorted by hash, with their counts. Their places number them."""
+    """The frequent words, sorted by hash. The more often one occurs, the smaller is its number."""
 
     words: np.ndarray
-    counts: np.ndarray
-
-    @property
-    def numbers(self) -> np.ndarray:
-        return np.arange(len(self.words))
+    numbers: np.ndarray
+    counts: np.ndarray  # by number
 
     def find(self, token: np.ndarray) -> np.ndarray:
         """The number of each token, or -1."""
         at = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
-        return np.where(self.words[at] == token, at, -1)
+        return np.where(self.words[at] == token, self.numbers[at], -1)
 
     def name(self, token: np.ndarray) -> np.ndarray:
         """The number of frequent tokens, and the marked hash of others."""
@@ -101,9 +98,10 @@ def unpack(blocks: Iterable[bytes], width: int) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def deal(part: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """One row for each part: its ``data``."""
-    order = np.argsort(part, kind="stable")
+def deal(part: np.ndarray, first: np.ndarray, second: np.ndarray, *more: np.ndarray) -> pd.DataFrame:
+    """One row for each part: its pairs as ``data``, with those of a rare word together, which compresses best."""
+    swap, columns = (first < RARE) & (second >= RARE), (first, second, *more)
+    order = np.lexsort((np.where(swap, first, second), np.where(swap, second, first), part))
     part = part[order]
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, int)
     data = [pack(*(c[order[a:b]] for c in columns)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -122,10 +120,10 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def count_pairs(documents: DataFrame, common, parts: int) -> DataFrame:
-    """How often one token follows another: blocks of ``first``, ``second``, ``n`` and the count of ``second``, by ``part``."""
+    """How often one token follows another: blocks for ``unpack_pairs``, by ``part``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in pieces(batches):
+        for rows in pieces(batches, chars=4_000_000):
             token, before, _ = tokens(rows["text"])
             first, second = common.value.name(before), common.value.name(token)
             _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
@@ -137,9 +135,7 @@ def count_pairs(documents: DataFrame, common, parts: int) -> DataFrame:
         _, at, same = np.unique(pair_keys(first, second), return_index=True, return_inverse=True)
         first, second, n = first[at], second[at], np.bincount(same, n)
         # Every token has one before it, so the pairs that a rare word ends, which are all here, are as many as the word.
-        rare = second >= RARE
-        seen = np.empty(len(n))
-        seen[~rare] = common.value.counts[second[~rare].astype(np.int64)]
+        rare, seen = second >= RARE, np.zeros(len(n))
         _, same = np.unique(second[rare], return_inverse=True)
         seen[rare] = np.bincount(same, n[rare])[same]
         return deal(parts_of(first, second, parts), first, second, n.astype(np.uint64), seen.astype(np.uint64))
@@ -148,6 +144,14 @@ def count_pairs(documents: DataFrame, common, parts: int) -> DataFrame:
     return documents.select("text").mapInPandas(count, blocks).groupBy("part").applyInPandas(merge, blocks)
 
 
+def unpack_pairs(blocks: Iterable[bytes], common: Common) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a table's blocks: ``first``, ``second``, how often they occur, and how often ``second`` does."""
+    first, second, n, seen = unpack(blocks, 4)
+    frequent = second < RARE  # their counts aren't stored
+    seen[frequent] = common.counts[second[frequent].astype(np.int64)]
+    return first, second, n, seen
+
+
 def discounts(numbers: dict[int, int]) -> np.ndarray:
     """The share of its count that a pair keeps, by count up to ``DISCOUNTED``; ``numbers``: pairs by count.
 
@@ -201,15 +205,20 @@ def train(documents: DataFrame) -> Model:
     """Count words and pairs of all documents and weigh them."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    words = count_words(documents).checkpoint()
+    folder = new_job_dir(spark, "words")
+    count_words(documents).write.parquet(folder)
+    words = spark.read.parquet(folder)
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
     size, least, parts = total + distinct + 1, COMMON_SHARE * total, 1 + total // PART_TOKENS
     common = words.where((F.col("n") >= least) | (F.col("word") == int(END.view(np.int64)))).toPandas()
     common = common.assign(word=common["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
     if not len(common):
         common = pd.DataFrame({"word": np.array([END]), "n": [0]})
-    known = Common(common["word"].to_numpy(np.uint64), common["n"].to_numpy(np.int64))
-    table = count_pairs(documents, spark.sparkContext.broadcast(known), parts).checkpoint()
+    counts = common["n"].to_numpy(np.int64)
+    order = np.argsort(-counts, kind="stable")
+    known = Common(common["word"].to_numpy(np.uint64), np.argsort(order), counts[order])
+    shared = spark.sparkContext.broadcast(known)
+    table = count_pairs(documents, shared, parts).checkpoint()
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in (b for rows in batches for b in rows["data"]):
@@ -222,7 +231,7 @@ def train(documents: DataFrame) -> Model:
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Sums of all pairs that a frequent word begins, without a ``second``, and the frequent pairs."""
         for block in (b for rows in batches for b in rows["data"]):
-            first, second, n, seen = unpack([block], 4)
+            first, second, n, seen = unpack_pairs([block], shared.value)
             own = first < RARE
             first, second, n, seen = first[own].astype(np.int64), second[own].view(np.int64), n[own], seen[own]
             mass, often = masses(n, keep), n >= least
@@ -270,19 +279,17 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The pairs that the task can't weigh, by part: each once per document, with its number there."""
         m = shared.value
-        for rows in pieces(batches):
+        for rows in pieces(batches, chars=4_000_000):
             token, before, text = tokens(rows["text"])
             rest = ~find(token, before)[3]
             first, second, text = m.common.name(before[rest]), m.common.name(token[rest]), text[rest].astype(np.uint64)
             _, at, n = np.unique(pair_keys(mix(pair_keys(first, second)), text), return_index=True, return_counts=True)
-            order = np.argsort(at)
-            at, n, ids = at[order], n[order].astype(np.uint64), rows["doc_id"].to_numpy(np.int64).view(np.uint64)
-            first, second = first[at], second[at]
-            yield deal(parts_of(first, second, m.parts), first, second, n, ids[text[at].astype(np.int64)])
+            first, second, ids = first[at], second[at], rows["doc_id"].to_numpy(np.int64).view(np.uint64)
+            yield deal(parts_of(first, second, m.parts), first, second, n.astype(np.uint64), ids[text[at].astype(np.int64)])
 
     def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         m = shared.value
-        first, second, n, seen = unpack(table["data"], 4)
+        first, second, n, seen = unpack_pairs(table["data"], m.common)
         mass, (words, same) = masses(n, m.keep), np.unique(first, return_inverse=True)
         # Every token has one after it, so the pairs that a rare word begins, which are all here, are as many as the word.
         times, used, after = (np.bincount(same, x, len(words)) for x in (n, mass, seen + np.uint64(1)))

@@ -119,7 +119,7 @@ def test_probabilities_after_any_word_sum_to_one(spark, table):
     assert math.isclose(own, 1) and (weight > 0).all()
     for number in numbers.values():
         after = (model.pairs >> 32) == number
-        second = np.array([model.common.counts[model.common.numbers == p & 0xFFFFFFFF][0] for p in model.pairs[after]], float)
+        second = model.common.counts[model.pairs[after] & 0xFFFFFFFF].astype(float)
         plain = (second + 1) / total
         assert math.isclose((10 ** model.gains[after] * plain).sum() + weight[number] * (1 - plain.sum()), 1, rel_tol=1e-9)
 
@@ -153,7 +153,9 @@ def test_blocks_of_columns_round_trip():
     columns = rng.integers(0, 2**64, (3, 500), np.uint64)
     part = rng.integers(0, 7, 500)
     rows = language_model.deal(part, *columns)
-    assert all((language_model.unpack([r.data], 3) == columns[:, part == r.part]).all() for r in rows.itertuples())
+    for row in rows.itertuples():
+        got, want = language_model.unpack([row.data], 3), columns[:, part == row.part]
+        assert sorted(got.T.tolist()) == sorted(want.T.tolist())
     assert len(language_model.deal(part[:0], *columns[:, :0])) == 0 and language_model.unpack([], 3).shape == (3, 0)
 
 
