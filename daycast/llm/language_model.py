@@ -48,11 +48,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 7 == 2
 
 
-def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the texts, the one before it, and the text's place."""
+def tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Each token of the texts, and the text's place. The last is an end and counts as the one before the first."""
     w = find_words(texts)
     token = np.insert(w.hashes, w.first[1:], END)
-    return token, np.r_[END, token[:-1]], np.repeat(np.arange(len(texts)), np.diff(w.first) + 1)
+    return token, np.repeat(np.arange(len(texts)), np.diff(w.first) + 1)
 
 
 class Common(NamedTuple):
@@ -98,10 +98,21 @@ def unpack(blocks: Iterable[bytes], width: int) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def deal(part: np.ndarray, first: np.ndarray, second: np.ndarray, *more: np.ndarray) -> pd.DataFrame:
-    """One row for each part: its pairs as ``data``, with those of a rare word together, which compresses best."""
-    swap, columns = (first < RARE) & (second >= RARE), (first, second, *more)
-    order = np.lexsort((np.where(swap, first, second), np.where(swap, second, first), part))
+def pair_order(part: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Sorts pairs by part, and there so that those of a word lie together, which compresses best."""
+    near = np.where(first >= RARE, first << np.uint64(1) >> np.uint64(24), np.where(second >= RARE, second << np.uint64(1) >> np.uint64(24), first << np.uint64(20) | second))
+    return np.argsort(part.astype(np.uint64) << np.uint64(40) | near, kind="stable")
+
+
+def tally_runs(*columns: np.ndarray) -> list[np.ndarray]:
+    """Neighbouring rows that are equal as one, with their number as a last column."""
+    start = np.flatnonzero(np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)][: len(columns[0])])
+    return [*(c[start] for c in columns), np.diff(np.r_[start, len(columns[0])]).astype(np.uint64)]
+
+
+def deal(part: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """One row for each part: its ``data``."""
+    order = np.argsort(part, kind="stable")
     part = part[order]
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, int)
     data = [pack(*(c[order[a:b]] for c in columns)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -124,11 +135,11 @@ def count_pairs(documents: DataFrame, common, parts: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in pieces(batches, chars=4_000_000):
-            token, before, _ = tokens(rows["text"])
-            first, second = common.value.name(before), common.value.name(token)
-            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-            first, second = first[at], second[at]
-            yield deal(parts_of(second, first, parts), first, second, n.astype(np.uint64))
+            second = common.value.name(tokens(rows["text"])[0])
+            first = np.roll(second, 1)
+            part = parts_of(second, first, parts)
+            order = pair_order(part, first, second)
+            yield deal(*tally_runs(part[order], first[order], second[order]))
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         first, second, n = unpack(rows["data"], 3)
@@ -138,7 +149,9 @@ def count_pairs(documents: DataFrame, common, parts: int) -> DataFrame:
         rare, seen = second >= RARE, np.zeros(len(n))
         _, same = np.unique(second[rare], return_inverse=True)
         seen[rare] = np.bincount(same, n[rare])[same]
-        return deal(parts_of(first, second, parts), first, second, n.astype(np.uint64), seen.astype(np.uint64))
+        part = parts_of(first, second, parts)
+        order = pair_order(part, first, second)
+        return deal(*(c[order] for c in (part, first, second, n.astype(np.uint64), seen.astype(np.uint64))))
 
     blocks = "part long, data binary"
     return documents.select("text").mapInPandas(count, blocks).groupBy("part").applyInPandas(merge, blocks)
@@ -258,34 +271,36 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model._replace(table=None))
 
-    def find(token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of each token and of that before it, the place of their pair and whether it is frequent."""
+    def find(token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The names of the tokens, the place of each one's pair with that before it, and whether the pair is frequent."""
         m = shared.value
-        at, last = m.common.find(token), m.common.find(before)
-        codes = np.where((at >= 0) & (last >= 0), last << 32 | at, -1)
+        second = m.common.name(token)
+        first = np.roll(second, 1)
+        codes = np.where((first < RARE) & (second < RARE), first << np.uint64(32) | second, RARE).view(np.int64)
         place = np.minimum(np.searchsorted(m.pairs, codes), max(len(m.pairs) - 1, 0))
-        return at, last, place, m.pairs[place] == codes if len(m.pairs) else np.zeros(len(codes), bool)
+        return second, place, m.pairs[place] == codes if len(m.pairs) else np.zeros(len(codes), bool)
 
     def common_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = shared.value
         own, backoff, gains = np.r_[np.log10(m.common.counts + 1), 0.0], np.r_[m.backoff, 0.0], np.r_[m.gains, 0.0]
         for rows in pieces(batches):
-            token, before, text = tokens(rows["text"])
-            at, last, place, seen = find(token, before)
+            token, text = tokens(rows["text"])
+            name, place, seen = find(token)
+            at = np.where(name < RARE, name.view(np.int64), -1)
             known, n = np.r_[m.common.counts, 0][at] > 0, len(rows)
-            gain = np.where(seen, gains[place], backoff[last])
+            gain = np.where(seen, gains[place], backoff[np.roll(at, 1)])
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "base": np.bincount(text, own[at], n), "gain": np.bincount(text, gain, n), "known": np.bincount(text, known, n).astype(np.int64), "tokens": np.bincount(text, minlength=n), "texts": 1})
 
     def open_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The pairs that the task can't weigh, by part: each once per document, with its number there."""
         m = shared.value
         for rows in pieces(batches, chars=4_000_000):
-            token, before, text = tokens(rows["text"])
-            rest = ~find(token, before)[3]
-            first, second, text = m.common.name(before[rest]), m.common.name(token[rest]), text[rest].astype(np.uint64)
-            _, at, n = np.unique(pair_keys(mix(pair_keys(first, second)), text), return_index=True, return_counts=True)
-            first, second, ids = first[at], second[at], rows["doc_id"].to_numpy(np.int64).view(np.uint64)
-            yield deal(parts_of(first, second, m.parts), first, second, n.astype(np.uint64), ids[text[at].astype(np.int64)])
+            token, text = tokens(rows["text"])
+            second, _, seen = find(token)
+            first, second, ids = np.roll(second, 1)[~seen], second[~seen], rows["doc_id"].to_numpy(np.int64).view(np.uint64)[text[~seen]]
+            part = parts_of(first, second, m.parts)
+            order = pair_order(part, first, second)
+            yield deal(*tally_runs(*(c[order] for c in (part, first, second, ids))))
 
     def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         m = shared.value
@@ -304,20 +319,29 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
         keys, gain = np.r_[keys[order], np.uint64(0)], np.r_[gain[order], 0.0]
         # The task has counted frequent words itself. The last entry is for what isn't found.
         rare, base, weight = np.r_[words[~frequent], np.uint64(0)], np.r_[np.log10(times[~frequent] + 1), 0.0], np.r_[backoff[~frequent], 0.0]
-        out = [pd.DataFrame({"doc_id": np.empty(0, np.int64), "base": 0.0, "gain": 0.0, "known": 0})]
+        out = []
         for block in asked["data"]:
-            a, b, n, doc = unpack([block], 4)
+            a, b, doc, n = unpack([block], 4)
             wanted = pair_keys(a, b)
             pair, word = np.searchsorted(keys[:-1], wanted), np.searchsorted(rare[:-1], a)
             pair[keys[pair] != wanted], word[rare[word] != a] = len(keys) - 1, len(rare) - 1
             ids, text = np.unique(doc.view(np.int64), return_inverse=True)
-            known = np.bincount(text, n * (word < len(rare) - 1)).astype(np.int64)
-            out.append(pd.DataFrame({"doc_id": ids, "base": np.bincount(text, n * base[word]), "gain": np.bincount(text, n * (gain[pair] + weight[word])), "known": known}))
-        return pd.concat(out)
+            sums = (np.bincount(text, n * x) for x in (base[word], gain[pair] + weight[word], word < len(rare) - 1))
+            out.append(np.stack([ids.view(np.float64), *sums]))
+        found = np.concatenate([np.empty((4, 0)), *out], axis=1)
+        return deal((mix(found[0].view(np.uint64)) % np.uint64(m.parts)).astype(np.int64), *found)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        """The sums of each document over all parts of the table."""
+        doc, *sums = unpack(rows["data"], 4)
+        ids, text = np.unique(doc.view(np.int64), return_inverse=True)
+        base, gain, known = (np.bincount(text, x.view(np.float64)) for x in sums)
+        return pd.DataFrame({"doc_id": ids, "base": base, "gain": gain, "known": known.astype(np.int64)})
 
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    asked = texts.mapInPandas(open_pairs, "part long, data binary").groupBy("part")
-    found = asked.cogroup(model.table.groupBy("part")).applyInPandas(look_up, "doc_id long, base double, gain double, known long")
+    blocks, answer = "part long, data binary", "doc_id long, base double, gain double, known long"
+    asked = texts.mapInPandas(open_pairs, blocks).groupBy("part")
+    found = asked.cogroup(model.table.groupBy("part")).applyInPandas(look_up, blocks).groupBy("part").applyInPandas(add_up, answer)
     parts = texts.mapInPandas(common_part, "doc_id long, base double, gain double, known long, tokens long, texts int")
     parts = parts.unionByName(found.withColumns({"tokens": F.lit(0).cast("long"), "texts": F.lit(0)}))
     sums = parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("base", "gain", "known", "tokens")), F.sum("texts").cast("int").alias("texts"))
