@@ -28,6 +28,8 @@ import numpy as np
 KPSS_CRITICAL = 0.463
 MAX_ORDER = 5
 ROOT_MIN = 1.001
+#: Rows that pass the time loop together, so that they stay in the processor's cache.
+BLOCK_ROWS = 1 << 12
 
 
 def difference(Y: np.ndarray, d: int) -> np.ndarray:
@@ -64,6 +66,46 @@ def differencing_order(Y: np.ndarray):
     return d, stats
 
 
+def _ar_part(W: np.ndarray, c, phi: np.ndarray) -> np.ndarray:
+    """``w[t] - c - Σ φ_i w[t-i]`` for ``t = p..N-1``, each row with its own coefficients."""
+    p, N = phi.shape[1], W.shape[1]
+    u = W[:, p:] - c[:, None]
+    for i in range(p):
+        u -= phi[:, i : i + 1] * W[:, p - 1 - i : N - 1 - i]
+    return u
+
+
+def _without_ma(inputs):
+    """Solve ``e[t] = u[t] - Σ θ_j e[t-j]`` for every ``(u, theta)`` of ``inputs``.
+
+    All rows of all inputs take part in one pass over time, so the time loop
+    costs the same for one model order as for many.
+    """
+    order = sorted(range(len(inputs)), key=lambda i: -inputs[i][1].shape[1])
+    ends = np.cumsum([0] + [len(inputs[i][0]) for i in order])
+    steps, q = max(u.shape[1] for u, _ in inputs), inputs[order[0]][1].shape[1]
+    E, theta, wide = np.zeros((steps, ends[-1])), np.zeros((q, ends[-1])), [0] * q
+    for i, lo, hi in zip(order, ends, ends[1:]):
+        u, own = inputs[i]
+        E[: u.shape[1], lo:hi] = u.T
+        theta[: own.shape[1], lo:hi] = own.T
+        # Inputs with more terms come first, so the rows that have term j are the first ones.
+        wide[: own.shape[1]] = [hi] * own.shape[1]
+    with np.errstate(all="ignore"):
+        for lo in range(0, E.shape[1], BLOCK_ROWS):
+            terms = [(j, theta[j, lo : min(hi, lo + BLOCK_ROWS)], min(hi, lo + BLOCK_ROWS)) for j, hi in enumerate(wide) if hi > lo]
+            room = np.empty(BLOCK_ROWS)
+            for t in range(1, steps):
+                now = E[t]
+                for j, coefficient, hi in terms[:t]:
+                    product = np.multiply(coefficient, E[t - 1 - j, lo:hi], out=room[: hi - lo])
+                    now[lo:hi] -= product
+    out = [None] * len(inputs)
+    for i, lo, hi in zip(order, ends, ends[1:]):
+        out[i] = np.ascontiguousarray(E[: inputs[i][0].shape[1], lo:hi].T)
+    return out
+
+
 def residuals(W: np.ndarray, c, phi, theta) -> np.ndarray:
     """CSS residuals ``e[p..N-1]`` for each row's own coefficients.
 
@@ -72,26 +114,13 @@ def residuals(W: np.ndarray, c, phi, theta) -> np.ndarray:
     steps at once; only the MA part is a recursion over time.
     """
     W = np.asarray(W, dtype=np.float64)
-    K, N = W.shape
+    K = len(W)
     phi = np.asarray(phi, dtype=np.float64).reshape(K, -1)
     theta = np.asarray(theta, dtype=np.float64).reshape(K, -1)
     c = np.broadcast_to(np.asarray(c, dtype=np.float64), (K,))
-    p, q = phi.shape[1], theta.shape[1]
     with np.errstate(all="ignore"):
-        u = W[:, p:] - c[:, None]
-        for i in range(p):
-            u = u - phi[:, i : i + 1] * W[:, p - 1 - i : N - 1 - i]
-        if q == 0:
-            return u
-        m = N - p
-        E = np.zeros((K, m + q))
-        cols = [theta[:, j].copy() for j in range(q)]
-        for t in range(m):
-            e = u[:, t]
-            for j in range(q):
-                e = e - cols[j] * E[:, q + t - 1 - j]
-            E[:, q + t] = e
-    return E[:, q:]
+        u = _ar_part(W, c, phi)
+    return _without_ma([(u, theta)])[0] if theta.shape[1] else u
 
 
 def log_likelihood(css: np.ndarray, m: int) -> np.ndarray:
@@ -126,6 +155,23 @@ def roots_ok(coef: np.ndarray, ma: bool) -> np.ndarray:
     return finite & (lam * (ROOT_MIN * (1.0 + 1e-9)) <= 1.0)
 
 
+def _surely_ok(coef: np.ndarray, ma: bool) -> np.ndarray:
+    """The rule of :func:`roots_ok` without computing roots.
+
+    With coefficients scaled by the least modulus, all roots lie outside the unit
+    circle exactly if every partial autocorrelation is below 1 in size.
+    """
+    k = coef.shape[1]
+    a = (-coef if ma else coef) * (ROOT_MIN * (1.0 + 1e-9)) ** np.arange(1, k + 1)
+    ok = np.isfinite(a).all(axis=1)
+    with np.errstate(all="ignore"):
+        for i in range(k - 1, -1, -1):
+            last = a[:, i : i + 1]
+            ok &= np.abs(last[:, 0]) < 1.0
+            a = (a[:, :i] + last * a[:, :i][:, ::-1]) / (1.0 - last * last)
+    return ok
+
+
 def _lagged(W, p, start):
     """Design columns ``w[t-1..t-p]`` for ``t = start..N-1``."""
     N = W.shape[1]
@@ -169,18 +215,44 @@ def _css(W, beta, p, q, with_c):
         return (e * e).sum(axis=1)
 
 
-def _valid(beta, p, q, with_c):
+def _valid(beta, p, q, with_c, roots=roots_ok):
     _, phi, theta = _split(beta, p, q, with_c)
-    return roots_ok(phi, False) & roots_ok(theta, True) & np.isfinite(beta).all(axis=1)
+    return roots(phi, False) & roots(theta, True) & np.isfinite(beta).all(axis=1)
 
 
 def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 60):
     """Coefficients ``(S, k)`` = ``[c,] φ..., θ...`` minimising CSS per row."""
+    return fit_orders(W, [(p, q)], with_c, iterations)[0]
+
+
+def fit_orders(W: np.ndarray, orders, with_c: bool, iterations: int = 60):
+    """The coefficients of :func:`fit_arma` for each ``(p, q)`` of ``orders``.
+
+    The searches of all orders go forward together: what each of them needs next
+    is computed in one pass over time.
+    """
     W = np.asarray(W, dtype=np.float64)
+    out = [None] * len(orders)
+    searches = {i: _search(W, p, q, with_c, iterations) for i, (p, q) in enumerate(orders)}
+    answers = dict.fromkeys(searches)
+    while searches:
+        needed = {}
+        for i, search in list(searches.items()):
+            try:
+                needed[i] = search.send(answers.pop(i))
+            except StopIteration as end:
+                out[i] = end.value
+                del searches[i]
+        if needed:
+            answers = dict(zip(needed, _without_ma(list(needed.values()))))
+    return out
+
+
+def _search(W, p, q, with_c, iterations):
+    """Fit one order; yields inputs of :func:`_without_ma` and is sent their results."""
     S, N = W.shape
     if p == 0 and q == 0:
-        beta = W.mean(axis=1, keepdims=True) if with_c else np.zeros((S, 0))
-        return beta
+        return W.mean(axis=1, keepdims=True) if with_c else np.zeros((S, 0))
     if q == 0:
         return _ols(_lagged(W, p, p), W[:, p:], with_c)
     # Hannan-Rissanen start: residuals of a long AR, then regress on lags of
@@ -199,27 +271,39 @@ def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 60):
         if with_c:
             alt[:, 0] = W.mean(axis=1)
         beta = np.where(ok[:, None], beta, alt)
-    css = _css(W, beta, p, q, with_c)
-    k = beta.shape[1]
+
+    def inputs(rows, coefficients):
+        c, phi, theta = _split(coefficients, p, q, with_c)
+        with np.errstate(all="ignore"):
+            return _ar_part(W[rows], c, phi), theta
+
+    e = yield inputs(slice(None), beta)
+    with np.errstate(all="ignore"):
+        css = (e * e).sum(axis=1)
+    k, m = beta.shape[1], N - p
+    linear = k - q
     active = np.isfinite(css)
     for _ in range(iterations):
         if not active.any():
             break
         rows = np.nonzero(active)[0]
-        b = beta[rows]
-        R = len(rows)
-        h = 1e-6 * np.maximum(np.abs(b), 1e-3)
-        # Residuals at the point and at each coordinate nudge, in one batch.
-        stack = np.repeat(b[:, None, :], k + 1, axis=1)
-        for j in range(k):
-            stack[:, j + 1, j] += h[:, j]
-        c, phi, theta = _split(stack.reshape(R * (k + 1), k), p, q, with_c)
-        Wr = np.repeat(W[rows], k + 1, axis=0)
-        E = residuals(Wr, c, phi, theta).reshape(R, k + 1, -1)
-        r0 = E[:, 0, :]
-        J = (E[:, 1:, :] - r0[:, None, :]) / h[:, :, None]
-        JtJ = np.einsum("rkm,rlm->rkl", J, J)
-        Jtr = np.einsum("rkm,rm->rk", J, r0)
+        b, R = beta[rows], len(rows)
+        # The residuals' slopes obey the same recursion: by the intercept and the AR
+        # terms from 1 and the lagged series, by the MA terms from the residuals.
+        slopes = np.empty((R, linear + 1, m))
+        if with_c:
+            slopes[:, 0] = 1.0
+        for i, lag in enumerate(_lagged(W, p, p)):
+            slopes[:, linear - p + i] = lag[rows]
+        slopes[:, linear] = e[rows]
+        slopes = yield slopes.reshape(-1, m), np.repeat(b[:, k - q :], linear + 1, axis=0)
+        slopes = slopes.reshape(R, linear + 1, m)
+        J = np.zeros((R, k, m))
+        J[:, :linear] = -slopes[:, :linear]
+        for j in range(q):
+            J[:, linear + j, j + 1 :] = -slopes[:, linear, : m - 1 - j]
+        JtJ = J @ J.transpose(0, 2, 1)
+        Jtr = (J @ e[rows][:, :, None])[:, :, 0]
         JtJ = JtJ + 1e-9 * np.eye(k)[None] * (np.trace(JtJ, axis1=1, axis2=2)[:, None, None] / k + 1e-12)
         with np.errstate(all="ignore"):
             try:
@@ -235,14 +319,21 @@ def fit_arma(W: np.ndarray, p: int, q: int, with_c: bool, iterations: int = 60):
             if len(todo) == 0:
                 break
             trial = b[todo] + step * delta[todo]
-            t_css = _css(W[rows[todo]], trial, p, q, with_c)
-            good = _valid(trial, p, q, with_c) & np.isfinite(t_css) & (t_css < base[todo])
+            step /= 2.0
+            valid = _valid(trial, p, q, with_c, _surely_ok)
+            todo, trial = todo[valid], trial[valid]
+            if len(todo) == 0:
+                continue
+            t_e = yield inputs(rows[todo], trial)
+            with np.errstate(all="ignore"):
+                t_css = (t_e * t_e).sum(axis=1)
+            good = np.isfinite(t_css) & (t_css < base[todo])
             hit = todo[good]
             gain[hit] = (base[hit] - t_css[good]) / np.maximum(base[hit], 1e-300)
             b[hit] = trial[good]
             base[hit] = t_css[good]
+            e[rows[hit]] = t_e[good]
             moved[hit] = True
-            step /= 2.0
         active[rows[moved & (gain < 1e-9)]] = False
         beta[rows] = b
         css[rows] = base
@@ -269,7 +360,7 @@ def candidate_orders(limit: int, values: int):
     return [(p, q) for p, q in orders if p + q == 0 or values - max(long_p[p, q], p) - q > p + q + 1]
 
 
-def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):
+def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk_values: int = 1 << 16):
     """Choose and fit an ARIMA model per row of ``Y``.
 
     Returns a list of dicts with ``p, d, q, intercept, ar, ma,
@@ -280,15 +371,16 @@ def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):
     residuals; the chosen model is never worse by that AIC than
     ``(0, d, 0)`` with the mean difference as intercept (none if ``d = 2``).
     A series constant after differencing gets ``(0, d, 0)`` with that
-    constant as intercept and no likelihood. Rows are fitted ``chunk`` at a
-    time to bound memory.
+    constant as intercept and no likelihood. Rows with at most
+    ``chunk_values`` values are fitted at a time to bound memory.
     """
     Y = np.asarray(Y, dtype=np.float64)
     S = Y.shape[0]
+    chunk = max(1, chunk_values // max(1, Y.shape[1]))
     if S > chunk:
         out = []
         for lo in range(0, S, chunk):
-            out.extend(auto_fit(Y[lo : lo + chunk], max_order, chunk))
+            out.extend(auto_fit(Y[lo : lo + chunk], max_order, chunk_values))
         return out
     d_all, _ = differencing_order(Y)
     out = [None] * S
@@ -306,8 +398,7 @@ def auto_fit(Y: np.ndarray, max_order: int = MAX_ORDER, chunk: int = 512):
         best = [None] * R
         base_beta = fit_arma(W, 0, 0, with_c)
         _, _, _, base_aic = evaluate(W, base_beta, 0, 0, with_c)
-        for p, q in orders:
-            beta = base_beta if (p, q) == (0, 0) else fit_arma(W, p, q, with_c)
+        for (p, q), beta in zip(orders, fit_orders(W, orders, with_c)):
             valid = _valid(beta, p, q, with_c)
             c, phi, theta = _split(beta, p, q, with_c)
             e = residuals(W, c, phi, theta)

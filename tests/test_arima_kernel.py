@@ -98,3 +98,23 @@ def test_short_series_still_get_a_model():
     for n in (3, 5, 9, 14, 30):
         fits = A.auto_fit(rng.normal(size=(3, n)).cumsum(axis=1) + 50)
         assert all(f["p"] <= 5 and f["q"] <= 5 for f in fits)
+
+
+def test_orders_are_searched_in_the_same_passes_over_time(monkeypatch):
+    passes, solve = [], A._without_ma
+    monkeypatch.setattr(A, "_without_ma", lambda inputs: passes.append(len(inputs)) or solve(inputs))
+    W = np.random.default_rng(5).normal(size=(20, 90))
+    orders = [(p, q) for p in range(3) for q in range(1, 4)]
+    together = A.fit_orders(W, orders, True)
+    shared = len(passes)
+    alone = [A.fit_arma(W, p, q, True) for p, q in orders]
+    assert all(np.allclose(x, y) for x, y in zip(together, alone))
+    assert shared < (len(passes) - shared) / 2
+
+
+def test_quick_root_rule_agrees_with_the_roots():
+    rng = np.random.default_rng(2)
+    for k in range(1, 6):
+        coef = rng.normal(size=(500, k)) / k
+        for ma in (False, True):
+            assert (A._surely_ok(coef, ma) == A.roots_ok(coef, ma)).all()
