@@ -108,3 +108,10 @@ def test_finer_search_gains_next_to_nothing():
     _, sse, _ = K.fit(Y, 7, False)
     _, finer, _ = K.fit(Y, 7, False, tol=1e-8)
     assert (sse <= finer * (1 + 1e-6)).all()
+
+
+def test_block_size_changes_nothing(monkeypatch):
+    Y = 100 + np.random.default_rng(9).normal(size=(5, 60)).cumsum(axis=1)
+    whole = K.grid_search(Y, 7, True)
+    monkeypatch.setattr(K, "BLOCK_CELLS", 1)
+    assert all(np.array_equal(x, y) for x, y in zip(whole, K.grid_search(Y, 7, True)))
