@@ -115,3 +115,15 @@ def test_block_size_changes_nothing(monkeypatch):
     whole = K.grid_search(Y, 7, True)
     monkeypatch.setattr(K, "BLOCK_CELLS", 1)
     assert all(np.array_equal(x, y) for x, y in zip(whole, K.grid_search(Y, 7, True)))
+
+
+def test_scoring_steps_ahead_saves_passes_and_changes_nothing(monkeypatch):
+    Y = 100 + np.random.default_rng(3).normal(size=(4, 70)).cumsum(axis=1)
+    passes, score = [], K.sse_batch
+    monkeypatch.setattr(K, "sse_batch", lambda *args: passes.append(1) or score(*args))
+    ahead = K.fit(Y, 7, True)
+    few = len(passes)
+    monkeypatch.setattr(K, "MOST_AHEAD", 1)
+    single = K.fit(Y, 7, True)
+    assert all(np.array_equal(x, y) for x, y in zip(ahead, single))
+    assert few < 0.8 * (len(passes) - few)
