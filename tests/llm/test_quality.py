@@ -67,3 +67,11 @@ def test_junk_strays_from_its_language(spark):
     assert not any(got[1000 + i].kept for i in range(4))
     # A language with a single text is like itself, and a short text is not judged by its words.
     assert got[2000].word_distance == 0 and got[2001].word_distance is None
+
+
+def test_every_language_and_long_words_have_a_reference(spark):
+    # Made-up texts: a language whose common words are long, and one with a single document among thousands.
+    rows = [(i, "de", "zwischen ohne gegenüber " * 5) for i in range(2000)] + [(5000, "xx", "selten sehr")]
+    common = {r.language: r.common for r in quality.common_words(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()}
+    hashes = lambda *said: sorted(spark.createDataFrame([(w,) for w in said], "w string").selectExpr("xxhash64(w)").toPandas().iloc[:, 0])
+    assert common == {"de": hashes("zwischen", "ohne", "gegenüber"), "xx": hashes("selten", "sehr")}
