@@ -6,6 +6,7 @@ from daycast.functions.calendar import Calendar
 from daycast.operators import holt_winters as HW
 from daycast.plans.prepare import prepared_packed
 from daycast.sources.declarations import current_lines
+from daycast.sources.store import read_latest
 from daycast.streaming.declarations import GONE, DeclarationStream, current_rows, daily_view, declaration_rows, model_view
 
 SCHEMA = "decl_no long, line_no int, revision int, acpt_date timestamp_ntz, key string, dclr_usd_prc string"
@@ -53,6 +54,9 @@ def test_lines_that_move_back_and_late_old_revisions(spark, tmp_path):
         stream = DeclarationStream(f"{tmp_path}/state")
         stream.start(declaration_rows(spark, landing, arriving.schema)).awaitTermination()
         seen.append({(r.key, r.day.day, r.lines, r.sum_value) for r in daily_view(spark, stream.daily_dir).collect()})
+    # The late old revision of line 2 touches no day.
+    last = read_latest(spark, stream.daily_dir, part="2")
+    assert {(r.key, r.day.day) for r in last.collect()} == {("a", 1), ("a", 2), (None, 1)}
     assert seen == [{("a", 1, 2, 12.0)}, {("a", 1, 1, 7.0), ("a", 2, 1, 6.0)}, {("a", 1, 1, 7.0), (None, 1, 1, 8.0)}]
 
 
