@@ -39,10 +39,10 @@ class AlertStream(DeclarationStream):
     def alert_dir(self) -> str:
         return f"{self.state_dir}/alerts"
 
-    def _batch(self, changes: DataFrame, batch_id: int) -> None:
-        super()._batch(changes, batch_id)
+    def _batch(self, lines: DataFrame, batch_id: int) -> None:
+        super()._batch(lines, batch_id)
         # Only the days that this batch has just written are judged.
-        days = read_latest(changes.sparkSession, self.daily_dir, DAILY_SCHEMA, part=str(batch_id))
+        days = read_latest(lines.sparkSession, self.daily_dir, DAILY_SCHEMA, part=str(batch_id))
         write_version(judged(days, self.ranges), self.alert_dir, part=str(batch_id))
 
 
