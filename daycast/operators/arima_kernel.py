@@ -30,6 +30,10 @@ MAX_ORDER = 5
 ROOT_MIN = 1.001
 #: Rows that pass the time loop together, so that they stay in the processor's cache.
 BLOCK_ROWS = 1 << 12
+#: Sizes of a search step that are tried, each half of the one before.
+STEP_SIZES = 8
+#: Rows of one order that score several step sizes in the same pass.
+AHEAD_ROWS = 64
 
 
 def difference(Y: np.ndarray, d: int) -> np.ndarray:
@@ -84,25 +88,29 @@ def _without_ma(inputs):
     order = sorted(range(len(inputs)), key=lambda i: -inputs[i][1].shape[1])
     ends = np.cumsum([0] + [len(inputs[i][0]) for i in order])
     steps, q = max(u.shape[1] for u, _ in inputs), inputs[order[0]][1].shape[1]
-    E, theta, wide = np.zeros((steps, ends[-1])), np.zeros((q, ends[-1])), [0] * q
+    # Before the first residual lie q zeros; the oldest term comes first, as in E.
+    E, theta, wide = np.zeros((q + steps, ends[-1])), np.zeros((q, ends[-1])), np.zeros(ends[-1], dtype=int)
     for i, lo, hi in zip(order, ends, ends[1:]):
         u, own = inputs[i]
-        E[: u.shape[1], lo:hi] = u.T
-        theta[: own.shape[1], lo:hi] = own.T
-        # Inputs with more terms come first, so the rows that have term j are the first ones.
-        wide[: own.shape[1]] = [hi] * own.shape[1]
+        E[q : q + u.shape[1], lo:hi] = u.T
+        theta[q - own.shape[1] :, lo:hi] = own.T[::-1]
+        wide[lo:hi] = own.shape[1]
     with np.errstate(all="ignore"):
         for lo in range(0, E.shape[1], BLOCK_ROWS):
-            terms = [(j, theta[j, lo : min(hi, lo + BLOCK_ROWS)], min(hi, lo + BLOCK_ROWS)) for j, hi in enumerate(wide) if hi > lo]
-            room = np.empty(BLOCK_ROWS)
-            for t in range(1, steps):
-                now = E[t]
-                for j, coefficient, hi in terms[:t]:
-                    product = np.multiply(coefficient, E[t - 1 - j, lo:hi], out=room[: hi - lo])
-                    now[lo:hi] -= product
+            hi = min(lo + BLOCK_ROWS, E.shape[1])
+            # Inputs with more terms come first, so a block's first row has the most.
+            k = wide[lo]
+            block, terms = E[q - k :, lo:hi], theta[q - k :, lo:hi]
+            room = np.empty((k + 1, hi - lo))
+            first, products = room[0], room[:0:-1]
+            for t in range(k + 1, k + steps):
+                now = block[t]
+                np.copyto(first, now)
+                np.multiply(terms, block[t - k : t], out=products)
+                np.subtract.reduce(room, axis=0, out=now)
     out = [None] * len(inputs)
     for i, lo, hi in zip(order, ends, ends[1:]):
-        out[i] = np.ascontiguousarray(E[: inputs[i][0].shape[1], lo:hi].T)
+        out[i] = np.ascontiguousarray(E[q : q + inputs[i][0].shape[1], lo:hi].T)
     return out
 
 
@@ -313,22 +321,28 @@ def _search(W, p, q, with_c, iterations):
         base = css[rows]
         moved = np.zeros(R, dtype=bool)
         gain = np.zeros(R)
-        step = 1.0
-        for _ in range(8):
+        tried = 0
+        while tried < STEP_SIZES:
             todo = np.nonzero(~moved)[0]
             if len(todo) == 0:
                 break
-            trial = b[todo] + step * delta[todo]
-            step /= 2.0
+            # A pass over few series takes as long with more rows: it also scores the smaller steps.
+            ahead = int(np.clip(AHEAD_ROWS // len(todo), 1, STEP_SIZES - tried))
+            sizes = 0.5 ** np.arange(tried, tried + ahead)
+            tried += ahead
+            trial = (b[todo] + sizes[:, None, None] * delta[todo]).reshape(-1, k)
+            at = np.tile(todo, ahead)
             valid = _valid(trial, p, q, with_c, _surely_ok)
-            todo, trial = todo[valid], trial[valid]
-            if len(todo) == 0:
+            at, trial = at[valid], trial[valid]
+            if len(at) == 0:
                 continue
-            t_e = yield inputs(rows[todo], trial)
+            t_e = yield inputs(rows[at], trial)
             with np.errstate(all="ignore"):
                 t_css = (t_e * t_e).sum(axis=1)
-            good = np.isfinite(t_css) & (t_css < base[todo])
-            hit = todo[good]
+            good = np.nonzero(np.isfinite(t_css) & (t_css < base[at]))[0]
+            # Longer steps come first, and the first that helps is taken.
+            hit, first = np.unique(at[good], return_index=True)
+            good = good[first]
             gain[hit] = (base[hit] - t_css[good]) / np.maximum(base[hit], 1e-300)
             b[hit] = trial[good]
             base[hit] = t_css[good]

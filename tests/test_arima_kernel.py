@@ -112,6 +112,18 @@ def test_orders_are_searched_in_the_same_passes_over_time(monkeypatch):
     assert shared < (len(passes) - shared) / 2
 
 
+def test_step_sizes_are_scored_in_the_same_pass_and_change_nothing(monkeypatch):
+    passes, solve = [], A._without_ma
+    monkeypatch.setattr(A, "_without_ma", lambda inputs: passes.append(1) or solve(inputs))
+    W = np.random.default_rng(8).normal(size=(6, 90))
+    together = A.fit_arma(W, 3, 3, True)
+    few = len(passes)
+    monkeypatch.setattr(A, "AHEAD_ROWS", 1)
+    single = A.fit_arma(W, 3, 3, True)
+    assert np.array_equal(together, single)
+    assert few < 0.8 * (len(passes) - few)
+
+
 def test_quick_root_rule_agrees_with_the_roots():
     rng = np.random.default_rng(2)
     for k in range(1, 6):

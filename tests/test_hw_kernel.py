@@ -117,6 +117,15 @@ def test_block_size_changes_nothing(monkeypatch):
     assert all(np.array_equal(x, y) for x, y in zip(whole, K.grid_search(Y, 7, True)))
 
 
+def test_state_of_a_block_stays_small_for_long_periods(monkeypatch):
+    Y = 100 + np.random.default_rng(10).normal(size=(200, 80)).cumsum(axis=1)
+    seasons, score = [], K._sse_block
+    monkeypatch.setattr(K, "_sse_block", lambda Y, *args: seasons.append(len(Y) * args[-1] * 30) or score(Y, *args))
+    params = np.full((200, 26), 0.3)
+    K.sse_batch(Y, params, params, params, 30, True)
+    assert max(seasons) <= 1 << 16
+
+
 def test_scoring_steps_ahead_saves_passes_and_changes_nothing(monkeypatch):
     Y = 100 + np.random.default_rng(3).normal(size=(4, 70)).cumsum(axis=1)
     passes, score = [], K.sse_batch
