@@ -55,11 +55,11 @@ def write_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     spark = df.sparkSession
-    record = spark.createDataFrame(
-        [(part or "_", version, dt.datetime.now(dt.timezone.utc).isoformat())], _COMMIT
-    )
+    # Built from literals, so that no Python worker takes part.
+    values = (part or "_", version, dt.datetime.now(dt.timezone.utc).isoformat())
+    record = spark.range(1, numPartitions=1).select(*[F.lit(v).alias(name) for v, name in zip(values, _COMMIT.names)])
     # Each commit is its own folder, so concurrent writers never share one.
-    record.coalesce(1).write.mode("errorifexists").json(f"{table_dir}/_commits/{version}-{uuid.uuid4().hex[:8]}")
+    record.write.mode("errorifexists").json(f"{table_dir}/_commits/{version}-{uuid.uuid4().hex[:8]}")
     return version
 
 

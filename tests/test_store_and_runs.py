@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daycast.plans import holt_winters, ingest, runs
 from daycast.session import shared_dir
 from daycast.sources import declarations as decl
-from daycast.sources.store import read_latest, write_version
+from daycast.sources.store import committed_parts, read_latest, write_version
 from daycast.sources.tables import read_table
 
 
@@ -116,3 +116,11 @@ def test_concurrent_writers(spark):
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(write, range(6)))
     assert _rows(read_latest(spark, table), ["id", "v"]) == [(i, f"v{i}") for i in range(6)]
+
+
+def test_commit_records_need_no_python_worker(spark, monkeypatch):
+    table = _fresh(spark, "store")
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *args, **kwargs: pytest.fail("rows sent from Python"))
+    write_version(spark.range(3), table, part="a")
+    assert committed_parts(spark, table) == {"a"}
+    assert read_latest(spark, table).count() == 3
