@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -242,3 +243,12 @@ def test_pipeline_on_odd_rows(spark, data_root):
         before, kept = kept.count(), stage(spark, kept, f"{data_root}/odd").checkpoint()
         assert kept.columns == [*columns, "score"] and 0 < kept.count() <= before
         assert kept.where("score != doc_id").count() == 0
+
+
+def test_texts_travel_compressed_and_equal_ones_stay_equal():
+    text = "long documents repeat many of their words 😀 " * 50
+    rows = pd.DataFrame({"doc_id": [1, 1, 2], "text": [text, text, text + "x"]})
+    (packed,) = set_join._packed(iter([rows]))
+    assert packed["text"].nunique() == 2 and packed["text"].str.len().max() < len(text) / 5
+    groups = set_join._compare(packed.iloc[1:].assign(hub=1, block=0, low=0, high=0))
+    assert groups.to_dict("records") == [{"a": 2, "b": 1}]
