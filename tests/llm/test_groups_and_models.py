@@ -252,3 +252,28 @@ def test_texts_travel_compressed_and_equal_ones_stay_equal():
     assert packed["text"].nunique() == 2 and packed["text"].str.len().max() < len(text) / 5
     groups = set_join._compare(packed.iloc[1:].assign(hub=1, block=0, low=0, high=0))
     assert groups.to_dict("records") == [{"a": 2, "b": 1}]
+
+
+def test_texts_to_compare_need_one_python_worker_a_task(spark):
+    documents = spark.createDataFrame([(1, "a b c"), (2, None), (3, ""), (4, "d e f"), (None, "g h i"), (1, "a b c")], "doc_id long, text string")
+    ids = spark.range(1, 4).withColumnRenamed("id", "doc_id")
+    held = set_join._held(documents, ids)
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1 and "EvalPython" not in plan
+    assert [(r.doc_id, zlib.decompress(r.text)) for r in held.collect()] == [(1, b"a b c")] * 2
+    assert set_join._held(documents, ids.where("doc_id > 9")).count() == 0
+
+
+def test_labelled_texts_are_drawn_without_rows_made_in_the_driver(spark, table, monkeypatch):
+    documents = table([f"text {i}" if i % 7 else None for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 3 if i % 3 < 2 else None) for i in range(50)], "doc_id long, toxic int")
+    order = [r.id for r in spark.range(60).orderBy(toxicity.F.xxhash64("id"), "id").collect()]
+    want = {(f"text {i}", label) for label in (0, 1) for i in [i for i in order if i % 7 and i < 50 and i % 3 == label][:5]}
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("Spark would start more Python workers for these rows")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", refuse)
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: {"drawn": list(zip(texts, labels.tolist(), strict=True))})
+    drawn = toxicity.learn(documents, labels, sample=5)["drawn"]
+    assert len(drawn) == 10 and set(drawn) == want
